@@ -4,16 +4,18 @@ Spark has no recursive query that ends on cyclic graphs, so traversals run as a
 short driver loop over DataFrames.  The driver only decides when to stop; every
 node set stays distributed:
 
-* the edge list is deduplicated once and kept (``persist``) for all rounds;
+* the edge list is deduplicated once and written as a table under the
+  session's checkpoint directory, its size measured during that write;
 * each round joins the frontier to the edges, removes already-visited nodes with
-  an anti-join and **checkpoints** the new level to the session's checkpoint
-  directory, which cuts the lineage so plans do not grow with the depth and a
-  lost executor only costs the current round;
-* a small frontier (measured after its checkpoint) is broadcast, so a round is
-  then a single scan of the cached edges; a large one is shuffled and adaptive
-  execution splits skewed keys;
-* the visited set is the union of the checkpointed levels, compacted into one
-  checkpoint every few rounds.
+  an anti-join and writes the new level as a table too, which cuts the lineage
+  so plans do not grow with the depth and a lost executor only costs the
+  current round; the level's size is observed during that same write;
+* every join broadcasts a side only when its measured size is under the
+  session's broadcast threshold: the edge set when the hierarchy is small, else
+  the frontier when it is small, else neither (a shuffle join, where adaptive
+  execution splits skewed keys such as popular classes);
+* the visited set is the union of the written levels, compacted into one table
+  every few rounds.
 
 A *key* (for example a request id or a seed) makes the loop run many
 independent traversals at once; nodes are visited once per key.
@@ -23,20 +25,39 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ..model import broadcast_limit, measured_size, work_root
+from ..model import broadcast_limit, fresh_path, work_root
 
 COMPACT_EVERY = 8
 
 
+_SIZES: dict[int, int] = {}
+
+
+def remember_size(df: DataFrame, size: int) -> DataFrame:
+    """Record the measured byte size of a materialised DataFrame for later join choices."""
+    _SIZES[id(df)] = size
+    return df
+
+
+def known_size(df: DataFrame) -> int | None:
+    """The byte size recorded by :func:`remember_size`, or ``None`` when never measured."""
+    return _SIZES.get(id(df))
+
+
+def small(df: DataFrame, limit: int) -> bool:
+    size = known_size(df)
+    return size is not None and 0 <= size <= limit
+
+
 def prepare_edges(edges: DataFrame, src: str = "src", dst: str = "dst", extra: Sequence[str] = ()) -> DataFrame:
-    """Distinct non-null edges ``(src, dst, *extra)``, cached for repeated rounds."""
+    """Distinct non-null edges ``(src, dst, *extra)``, written once and re-read by every round."""
     cols = [F.col(src).alias("src"), F.col(dst).alias("dst"), *[F.col(c) for c in extra]]
     out = edges.select(*cols).where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
-    return out.persist(StorageLevel.MEMORY_AND_DISK)
+    table, _, size = materialize(out, "edges")
+    return table
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -44,13 +65,37 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def expand(frontier: DataFrame, edges: DataFrame, keys: Sequence[str], broadcast_frontier: bool) -> DataFrame:
+def materialize(df: DataFrame, name: str = "level") -> tuple[DataFrame, int, int]:
+    """Write ``df`` as a Parquet table under the work root and read it back, cutting its lineage.
+
+    The row count and byte size are observed during the same write, so a round
+    costs one job.  Returns the re-read DataFrame, its rows and its bytes.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, f"frontier-{name}")
+    size = F.lit(0)
+    for c in df.columns:
+        size = size + F.coalesce(F.length(F.col(c).cast("string")), F.lit(0)) + F.lit(8)
+    obs = Observation()
+    df.observe(obs, F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(size), F.lit(0)).alias("b")) \
+        .write.mode("overwrite").parquet(path)
+    metrics = obs.get
+    size = int(metrics.get("b", 0) or 0)
+    return remember_size(spark.read.parquet(path), size), int(metrics.get("n", 0) or 0), size
+
+
+def expand(frontier: DataFrame, edges: DataFrame, keys: Sequence[str], broadcast_frontier: bool,
+           broadcast_edges: bool = False) -> DataFrame:
     """One step: nodes reached from the frontier ``(*keys, node)`` over ``edges (src, dst)``."""
     f = frontier.select(*keys, F.col("node").alias("__from"))
-    if broadcast_frontier:
-        f = F.broadcast(f)
-    step = edges.join(f, edges["src"] == f["__from"], "inner")
-    return step.select(*[f[k] for k in keys], edges["dst"].alias("node")).distinct()
+    e = edges.select("src", "dst")
+    if broadcast_edges:
+        step = f.join(F.broadcast(e), f["__from"] == e["src"], "inner")
+    else:
+        if broadcast_frontier:
+            f = F.broadcast(f)
+        step = e.join(f, e["src"] == f["__from"], "inner")
+    return step.select(*[f[k] for k in keys], e["dst"].alias("node")).distinct()
 
 
 def bfs(edges: DataFrame, seeds: DataFrame, keys: Sequence[str] = (), max_depth: int | None = None,
@@ -61,28 +106,31 @@ def bfs(edges: DataFrame, seeds: DataFrame, keys: Sequence[str] = (), max_depth:
     Returns ``(*keys, node, depth)``: every node reached per key, with the fewest
     steps from that key's seeds (seeds have ``start_depth``).  ``prune`` may drop
     frontier rows that must not be expanded (for example, keys whose target was
-    found); ``on_level`` sees every checkpointed level, so a caller can persist
+    found); ``on_level`` sees every written level, so a caller can persist
     its progress.
     """
     keys = list(keys)
     spark = seeds.sparkSession
     limit = broadcast_limit(spark)
-    level = _checkpoint(seeds.select(*keys, "node").where(F.col("node").isNotNull()).distinct())
+    level, rows, size = materialize(seeds.select(*keys, "node").where(F.col("node").isNotNull()).distinct())
     levels = [level.withColumn("depth", F.lit(start_depth))]
     visited = level
     pending: list[DataFrame] = []
     depth = start_depth
     if on_level is not None:
         on_level(level, depth)
-    rows, size = measured_size(level)
+    edges_small = small(edges, limit)
+    seen_bytes = size
     while rows > 0 and (max_depth is None or depth < max_depth):
         frontier = prune(level, depth) if prune is not None else level
-        candidates = expand(frontier, edges, keys, broadcast_frontier=0 < size <= limit)
+        candidates = expand(frontier, edges, keys, broadcast_frontier=0 < size <= limit, broadcast_edges=edges_small)
         seen = visited
         for p in pending:
             seen = seen.unionByName(p)
-        nxt = _checkpoint(candidates.join(seen, [*keys, "node"], "left_anti"))
-        rows, size = measured_size(nxt)
+        if seen_bytes <= limit:
+            seen = F.broadcast(seen)
+        nxt, rows, size = materialize(candidates.join(seen, [*keys, "node"], "left_anti"))
+        seen_bytes += size
         if rows == 0:
             break
         depth += 1
@@ -94,7 +142,7 @@ def bfs(edges: DataFrame, seeds: DataFrame, keys: Sequence[str] = (), max_depth:
             merged = visited
             for p in pending:
                 merged = merged.unionByName(p)
-            visited = _checkpoint(merged)
+            visited, _, _ = materialize(merged, "visited")
             pending = []
         level = nxt
     out = levels[0]
@@ -115,5 +163,7 @@ def strict_reach(edges: DataFrame, seeds: DataFrame, keys: Sequence[str] = (), m
 
 
 def reverse(edges: DataFrame) -> DataFrame:
-    """The prepared edge list with every edge turned around (cached like the input)."""
-    return edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")).persist(StorageLevel.MEMORY_AND_DISK)
+    """The prepared edge list with every edge turned around (same size as the input)."""
+    out = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    size = known_size(edges)
+    return remember_size(out, size) if size is not None else out

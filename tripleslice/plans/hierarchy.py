@@ -1,7 +1,7 @@
 """Class-hierarchy traversals: subclass closures, instances and class subsets.
 
 Edges are the rows of one predicate (subclass-of), read once from the dump,
-deduplicated and cached; each traversal then runs the checkpointed frontier loop
+deduplicated and written as a table; each traversal then runs the frontier loop
 of :mod:`tripleslice.plans.frontier`.  The dump itself is scanned twice at most:
 once for the hierarchy edges and once for the instance edges.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..model import ENTITY, O, P, S, entity_frame, semi_join, small_enough_to_broadcast
+from ..model import ENTITY, O, P, S, broadcast_limit, entity_frame, semi_join, small_enough_to_broadcast
 from . import frontier as fr
 
 
@@ -49,15 +49,20 @@ def instances_of(df: DataFrame, instance_predicate: str, classes: DataFrame) ->
     """
     spark = df.sparkSession
     edges = df.where((F.col(P) == instance_predicate) & F.col(S).isNotNull() & F.col(O).isNotNull())
-    hits = semi_join(edges, classes, O, ENTITY, broadcast_keys=small_enough_to_broadcast(spark, classes))
+    measured = fr.known_size(classes)
+    if measured is not None:
+        tiny = measured <= broadcast_limit(spark)
+    else:
+        tiny = small_enough_to_broadcast(spark, classes)
+    hits = semi_join(edges, classes, O, ENTITY, broadcast_keys=tiny)
     return hits.select(F.col(S).alias(ENTITY)).distinct()
 
 
 def instances_of_subclasses(df: DataFrame, subclass_predicate: str, instance_predicate: str, seeds,
                             include_seeds: bool = False) -> DataFrame:
     """Distinct instances of every (strict, unless ``include_seeds``) subclass of the seeds."""
-    classes = transitive_subjects(df, subclass_predicate, seeds, include_seeds=include_seeds)
-    classes = fr._checkpoint(classes)
+    classes, _, _ = fr.materialize(transitive_subjects(df, subclass_predicate, seeds, include_seeds=include_seeds),
+                                   "classes")
     return instances_of(df, instance_predicate, classes)
 
 
@@ -95,12 +100,11 @@ def cycle_members(df: DataFrame, predicate: str) -> DataFrame:
         has_out = core.select(F.col("src").alias("n")).distinct()
         trimmed = core.join(has_in, core["src"] == has_in["n"], "left_semi")
         trimmed = trimmed.join(has_out, trimmed["dst"] == has_out["n"], "left_semi")
-        trimmed = fr._checkpoint(trimmed)
-        before, after = core.count(), trimmed.count()
+        trimmed, after, _ = fr.materialize(trimmed, "cycle-core")
+        before = core.count()
         core = trimmed
         if before == after:
             break
-    core = core.persist()
     sources = core.select(F.col("src").alias("node")).distinct().withColumn("entity", F.col("node"))
     reached = fr.strict_reach(core, sources, keys=["entity"])
     return reached.where(F.col("node") == F.col("entity")).select("entity").distinct()
@@ -119,10 +123,14 @@ def transitive_instance_counts(df: DataFrame, subclass_predicate: str, instance_
     Each instance edge ``(x, d)`` is paired with ``d`` itself and every ancestor
     of ``d``; the pairs are then counted per class with a two-level distinct
     aggregation, which pre-aggregates ``(class, x)`` before shuffling by class, so
-    a class with most of the instances is not counted in a single task.
+    a class with most of the instances is not counted in a single task.  The
+    closure pairs are broadcast when they measure small; otherwise the join on the
+    (skewed) class key is shuffled and adaptive execution splits hot partitions.
     """
     pairs = ancestor_pairs(df, subclass_predicate).select(F.col("entity").alias("cls"), F.col("ancestor").alias("up"))
-    pairs = fr._checkpoint(pairs)
+    pairs, _, pair_bytes = fr.materialize(pairs, "ancestor-pairs")
+    if pair_bytes <= broadcast_limit(df.sparkSession):
+        pairs = F.broadcast(pairs)
     inst = (
         df.where((F.col(P) == instance_predicate) & F.col(S).isNotNull() & F.col(O).isNotNull())
         .select(F.col(S).alias("x"), F.col(O).alias("cls"))
