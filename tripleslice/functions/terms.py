@@ -26,6 +26,7 @@ BLANK_RE = r"_:\S+"
 BLANK_OBJECT_RE = r"_:[^\s#]*[^\s#.]"
 LITERAL_RE = r'"(?:[^"\\]++|\\.)*+"(?:@[A-Za-z0-9-]++|\^\^<[^<>\s]*+>)?'
 LANG_LITERAL_RE = r'"(?:[^"\\]++|\\.)*+"@([A-Za-z0-9-]++)'
+LANG_LITERAL_PARTS_RE = r'"((?:[^"\\]++|\\.)*+)"@([A-Za-z0-9-]++)'
 TYPED_LITERAL_RE = r'"(?:[^"\\]++|\\.)*+"\^\^(<[^<>\s]*+>)'
 
 # One N-Triples line: three captured terms, the closing dot and an optional comment.

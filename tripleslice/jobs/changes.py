@@ -86,3 +86,19 @@ def refresh_class_subset_after_changes(spark: SparkSession, tables_dir: str) ->
     items = fr._checkpoint(H.class_instances(merged, V.SUBCLASS_OF, V.INSTANCE_OF, [V.PLACE_CLASS]))
     subset = joins.triples_about(merged, items)
     return write_version(subset, _versions_root(spark, tables_dir, "place-subset"))
+
+
+REFRESH_CLASS_SUBSET_AFTER_CHANGES_SQL = "WITH RECURSIVE " + _VALID_CHANGES_SQL + f""",
+merged AS (
+  SELECT * FROM base b WHERE NOT EXISTS (
+    SELECT 1 FROM wins w WHERE w.subject = b.subject AND w.predicate = b.predicate AND w.object = b.object)
+  UNION ALL
+  SELECT subject, predicate, object FROM wins WHERE op = 'add'),
+below(node) AS (
+  SELECT subject FROM merged WHERE predicate = '{V.SUBCLASS_OF}' AND object = '{V.PLACE_CLASS}'
+  UNION
+  SELECT m.subject FROM merged m JOIN below b ON m.object = b.node WHERE m.predicate = '{V.SUBCLASS_OF}'),
+inst AS (SELECT DISTINCT subject AS entity FROM merged
+         WHERE predicate = '{V.INSTANCE_OF}' AND (object IN (SELECT node FROM below) OR object = '{V.PLACE_CLASS}'))
+SELECT subject, predicate, object FROM merged WHERE subject IN (SELECT entity FROM inst)
+"""

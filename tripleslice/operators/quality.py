@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.terms import IRI_TERM_RE, LANG_LITERAL_RE, OBJECT_TERM_RE, SUBJECT_TERM_RE, decode_escapes
+from ..functions.terms import IRI_TERM_RE, LANG_LITERAL_PARTS_RE, OBJECT_TERM_RE, SUBJECT_TERM_RE, decode_escapes
 from ..model import ENTITY, O, P, S, iri_prefix
 
 
@@ -52,9 +52,10 @@ def label_table(df: DataFrame, item_prefix: str, label_predicate: str) -> DataFr
     rows = df.where(
         (F.col(P) == label_predicate) & F.col(S).startswith(iri_prefix(item_prefix)) & F.col(O).startswith('"')
     )
+    parts = "(?s)^" + LANG_LITERAL_PARTS_RE + "$"
     parsed = rows.select(
         F.col(S).alias("item"),
-        F.regexp_extract(F.col(O), "(?s)^" + LANG_LITERAL_RE.replace('"(?:', '"((?:', 1).replace(')*+"@', ')*+)"@', 1) + "$", 1).alias("body"),
-        F.regexp_extract(F.col(O), "(?s)^" + LANG_LITERAL_RE + "$", 1).alias("lang"),
+        F.regexp_extract(F.col(O), parts, 1).alias("body"),
+        F.regexp_extract(F.col(O), parts, 2).alias("lang"),
     ).where(F.col("lang") != "")
     return parsed.select("item", "lang", decode_escapes(F.col("body")).alias("text")).distinct()

@@ -15,12 +15,16 @@ itself reads (overwriting it would delete the input before it is read).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..model import ENTITY, O, P, S
 from .readers import output_format
 
+log = logging.getLogger(__name__)
+
 
 def _norm(path: str) -> str:
     p = path
@@ -62,13 +66,23 @@ def tsv_lines(df: DataFrame) -> DataFrame:
     return df.select(F.concat_ws("\t", field(S), field(P), field(O)).alias("line"))
 
 
-def write_ntriples(df: DataFrame, path: str, mode: str = "overwrite", compression: str | None = None):
-    """Write an N-Triples folder; returns the number of refused rows only when asked via :func:`refused_rows`."""
+def write_ntriples(df: DataFrame, path: str, mode: str = "overwrite", compression: str | None = None) -> int:
+    """Write an N-Triples folder and return the number of rows refused for a null term.
+
+    The refused rows are counted while the folder is written, in the same job.
+    """
     refuse_input_target(df, path)
-    writer = ntriples_lines(df).write.mode(mode)
+    obs = Observation()
+    null_term = F.col(S).isNull() | F.col(P).isNull() | F.col(O).isNull()
+    counted = df.observe(obs, F.sum(F.when(null_term, 1).otherwise(0)).alias("refused"))
+    writer = ntriples_lines(counted).write.mode(mode)
     if compression:
         writer = writer.option("compression", compression)
     writer.text(path)
+    refused = int(obs.get.get("refused") or 0)
+    if refused:
+        log.warning("refused %d rows with a null term while writing %s", refused, path)
+    return refused
 
 
 def refused_rows(df: DataFrame) -> DataFrame:
