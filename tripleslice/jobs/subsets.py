@@ -13,6 +13,7 @@ from ..functions.terms import LABEL_PREDICATES
 from ..model import entity_set_from_table
 from ..operators import filters as flt
 from ..operators import joins
+from ..operators.skew import split_hot_join
 from . import table, triples
 from . import vocabulary as V
 
@@ -278,7 +279,8 @@ def facts_with_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     cited = df.where((F.col("predicate") == V.STATED_IN) & F.col("object").isNotNull()).select(
         F.col("subject").alias("ref"), F.col("object").alias("source")
     ).distinct()
-    sourced = derived.join(cited, "ref").select("st", "source").distinct()
+    # Shared reference nodes are heavy keys: their rows join a broadcast slice of the citations.
+    sourced = split_hot_join(derived, cited, "ref", "ref", "inner").select("st", "source").distinct()
     facts = claims.distinct().join(values.distinct(), ["st", "n"])
     out = facts.join(sourced, "st").select(
         "item", F.concat(F.lit("P"), F.col("n")).alias("property"), "value", "source"

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..model import ENTITY, O, P, S, broadcast_limit, entity_frame, semi_join, small_enough_to_broadcast
+from ..operators.skew import split_hot_join
 from . import frontier as fr
 
 
@@ -44,8 +45,8 @@ def instances_of(df: DataFrame, instance_predicate: str, classes: DataFrame) ->
 
     ``classes`` is an entity DataFrame.  The instance edges are skewed (a few
     classes hold most instances); the class set is broadcast when it measures
-    small, otherwise the semi-join is shuffled and adaptive execution splits the
-    hot class partitions.
+    small; otherwise the rows of heavy classes are joined against a broadcast slice
+    of the class set and only the remaining rows are shuffled.
     """
     spark = df.sparkSession
     edges = df.where((F.col(P) == instance_predicate) & F.col(S).isNotNull() & F.col(O).isNotNull())
@@ -54,7 +55,10 @@ def instances_of(df: DataFrame, instance_predicate: str, classes: DataFrame) ->
         tiny = measured <= broadcast_limit(spark)
     else:
         tiny = small_enough_to_broadcast(spark, classes)
-    hits = semi_join(edges, classes, O, ENTITY, broadcast_keys=tiny)
+    if tiny:
+        hits = semi_join(edges, classes, O, ENTITY, broadcast_keys=True)
+    else:
+        hits = split_hot_join(edges, classes.select(ENTITY), O, ENTITY, "left_semi")
     return hits.select(F.col(S).alias(ENTITY)).distinct()
 
 
@@ -124,20 +128,22 @@ def transitive_instance_counts(df: DataFrame, subclass_predicate: str, instance_
     of ``d``; the pairs are then counted per class with a two-level distinct
     aggregation, which pre-aggregates ``(class, x)`` before shuffling by class, so
     a class with most of the instances is not counted in a single task.  The
-    closure pairs are broadcast when they measure small; otherwise the join on the
-    (skewed) class key is shuffled and adaptive execution splits hot partitions.
+    closure pairs are broadcast when they measure small; otherwise heavy classes
+    are joined against a broadcast slice of the pairs and the rest is shuffled.
     """
     pairs = ancestor_pairs(df, subclass_predicate).select(F.col("entity").alias("cls"), F.col("ancestor").alias("up"))
     pairs, _, pair_bytes = fr.materialize(pairs, "ancestor-pairs")
-    if pair_bytes <= broadcast_limit(df.sparkSession):
-        pairs = F.broadcast(pairs)
     inst = (
         df.where((F.col(P) == instance_predicate) & F.col(S).isNotNull() & F.col(O).isNotNull())
         .select(F.col(S).alias("x"), F.col(O).alias("cls"))
         .distinct()
     )
     direct = inst.select("x", F.col("cls").alias("class"))
-    inherited = inst.join(pairs, "cls", "inner").select("x", F.col("up").alias("class"))
+    if pair_bytes <= broadcast_limit(df.sparkSession):
+        inherited = inst.join(F.broadcast(pairs), "cls", "inner")
+    else:
+        inherited = split_hot_join(inst, pairs, "cls", "cls", "inner")
+    inherited = inherited.select("x", F.col("up").alias("class"))
     both = direct.unionByName(inherited).distinct()
     return both.groupBy("class").agg(F.count(F.lit(1)).alias("instances"))
 
