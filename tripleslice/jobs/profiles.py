@@ -172,3 +172,25 @@ WHERE starts_with(subject, '<{V.ITEM}')
 def item_label_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item labels as (item, lang, decoded text)."""
     return q.label_table(triples(spark, tables_dir), V.ITEM, RDFS_LABEL)
+
+
+def layer_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows each layer filter would keep, from one scan of the dump."""
+    return pr.layer_sizes(triples(spark, tables_dir), V.INTERNAL, V.ITEM, V.FACT, [V.STATEMENT, V.REFERENCE])
+
+
+LAYER_SIZES_SQL = f"""
+SELECT 'all' AS layer, count(*) AS triples FROM kg_triples
+UNION ALL SELECT 'iri_objects', count(*) FROM kg_triples WHERE starts_with(object, '<')
+UNION ALL SELECT 'internal_objects', count(*) FROM kg_triples WHERE starts_with(object, '<{V.INTERNAL}')
+UNION ALL SELECT 'external_links', count(*) FROM kg_triples
+  WHERE starts_with(object, '<') AND NOT starts_with(object, '<{V.INTERNAL}')
+UNION ALL SELECT 'labels', count(*) FROM kg_triples WHERE predicate IN ({_LABELS_SQL})
+UNION ALL SELECT 'non_label_literals', count(*) FROM kg_triples
+  WHERE object IS NOT NULL AND NOT starts_with(object, '<') AND predicate IS NOT NULL AND predicate NOT IN ({_LABELS_SQL})
+UNION ALL SELECT 'item_facts', count(*) FROM kg_triples
+  WHERE starts_with(predicate, '<{V.FACT}') AND starts_with(object, '<{V.ITEM}')
+UNION ALL SELECT 'contextual_facts', count(*) FROM kg_triples
+  WHERE (starts_with(subject, '<{V.ITEM}') AND (starts_with(object, '<{V.STATEMENT}') OR starts_with(object, '<{V.REFERENCE}')))
+     OR ((starts_with(subject, '<{V.STATEMENT}') OR starts_with(subject, '<{V.REFERENCE}')) AND starts_with(object, '<'))
+"""

@@ -136,3 +136,35 @@ def term_variant_collisions(df: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("variants"))
         .where(F.col("variants") >= 2)
     )
+
+
+def layer_sizes(df: DataFrame, internal_prefix: str, item_prefix: str, fact_prefix: str,
+                intermediate_prefixes, label_predicates=LABEL_PREDICATES) -> DataFrame:
+    """Rows each layer filter would keep, counted in one scan: a plan for which layers to cut.
+
+    One row per layer (``all``, ``iri_objects``, ``internal_objects``, ``external_links``,
+    ``labels``, ``non_label_literals``, ``item_facts``, ``contextual_facts``) with
+    ``triples``.  The counts are conditional sums of a single aggregation, so the
+    dump is read once however many layers are profiled.
+    """
+    layers = {
+        "all": F.lit(True),
+        "iri_objects": F.col(O).startswith("<"),
+        "internal_objects": F.col(O).startswith(iri_prefix(internal_prefix)),
+        "external_links": F.col(O).startswith("<") & ~F.col(O).startswith(iri_prefix(internal_prefix)),
+        "labels": F.col(P).isin(list(label_predicates)),
+        "non_label_literals": F.col(O).isNotNull() & ~F.col(O).startswith("<") & F.col(P).isNotNull()
+        & ~F.col(P).isin(list(label_predicates)),
+        "item_facts": F.col(P).startswith(iri_prefix(fact_prefix)) & F.col(O).startswith(iri_prefix(item_prefix)),
+    }
+    mids = [iri_prefix(x) for x in intermediate_prefixes]
+    into = F.lit(False)
+    out_of = F.lit(False)
+    for m in mids:
+        into = into | F.col(O).startswith(m)
+        out_of = out_of | F.col(S).startswith(m)
+    layers["contextual_facts"] = (F.col(S).startswith(iri_prefix(item_prefix)) & into) | (out_of & F.col(O).startswith("<"))
+    sums = [F.sum(F.when(F.coalesce(cond, F.lit(False)), 1).otherwise(0)).alias(name) for name, cond in layers.items()]
+    row = df.agg(*sums)
+    pairs = F.array(*[F.struct(F.lit(name).alias("layer"), F.col(name).cast("long").alias("triples")) for name in layers])
+    return row.select(F.inline(pairs))

@@ -33,18 +33,18 @@ from ..model import broadcast_limit, fresh_path, work_root
 COMPACT_EVERY = 8
 
 
-_SIZES: dict[int, int] = {}
+_SIZE_ATTR = "_tripleslice_measured_bytes"
 
 
 def remember_size(df: DataFrame, size: int) -> DataFrame:
-    """Record the measured byte size of a materialised DataFrame for later join choices."""
-    _SIZES[id(df)] = size
+    """Record the measured byte size on a materialised DataFrame for later join choices."""
+    setattr(df, _SIZE_ATTR, size)
     return df
 
 
 def known_size(df: DataFrame) -> int | None:
     """The byte size recorded by :func:`remember_size`, or ``None`` when never measured."""
-    return _SIZES.get(id(df))
+    return getattr(df, _SIZE_ATTR, None)
 
 
 def small(df: DataFrame, limit: int) -> bool:
