@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from tripleslice.operators.changes import apply_changes
 from tripleslice.streaming import jobs as sj

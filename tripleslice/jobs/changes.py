@@ -82,8 +82,8 @@ FROM valid GROUP BY 1, 2
 
 def refresh_class_subset_after_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place-class subset recomputed on the merged dump, replacing the previous subset."""
-    merged = fr._checkpoint(_merged(spark, tables_dir))
-    items = fr._checkpoint(H.class_instances(merged, V.SUBCLASS_OF, V.INSTANCE_OF, [V.PLACE_CLASS]))
+    merged = fr.checkpoint(_merged(spark, tables_dir))
+    items = fr.checkpoint(H.class_instances(merged, V.SUBCLASS_OF, V.INSTANCE_OF, [V.PLACE_CLASS]))
     subset = joins.triples_about(merged, items)
     return write_version(subset, _versions_root(spark, tables_dir, "place-subset"))
 

@@ -164,7 +164,7 @@ def _place_instances(df: DataFrame) -> DataFrame:
 def class_subset_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row about an instance of the place class or of its subclasses."""
     df = triples(spark, tables_dir)
-    items = fr._checkpoint(_place_instances(df))
+    items = fr.checkpoint(_place_instances(df))
     return joins.triples_about(df, items)
 
 
@@ -182,7 +182,7 @@ SELECT subject, predicate, object FROM kg_triples WHERE subject IN (SELECT entit
 def class_subset_with_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class subset plus the rows of its statement nodes and their reference and value nodes."""
     df = triples(spark, tables_dir)
-    items = fr._checkpoint(_place_instances(df))
+    items = fr.checkpoint(_place_instances(df))
     return joins.context_subset(df, items, [V.STATEMENT], [V.REFERENCE, V.VALUE])
 
 
@@ -200,7 +200,7 @@ WHERE subject IN (SELECT entity FROM inst)
 def labels_of_class_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """English labels of the instances of the person class or its subclasses."""
     df = triples(spark, tables_dir)
-    items = fr._checkpoint(H.class_instances(df, V.SUBCLASS_OF, V.INSTANCE_OF, [V.PERSON_CLASS]))
+    items = fr.checkpoint(H.class_instances(df, V.SUBCLASS_OF, V.INSTANCE_OF, [V.PERSON_CLASS]))
     labels = df.where((F.col("predicate") == RDFS_LABEL) & F.col("object").endswith('"@en'))
     rows = joins.triples_about(labels, items)
     return rows.select(F.col("subject").alias(ENTITY), F.col("object").alias("label")).distinct()

@@ -41,13 +41,13 @@ def _small_star(pairs: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(entity, component)`` for every node of an undirected edge list; the component is its smallest node."""
     nodes = edges.select(F.col(src).alias(ENTITY)).unionByName(edges.select(F.col(dst).alias(ENTITY)))
-    nodes = fr._checkpoint(nodes.where(F.col(ENTITY).isNotNull()).distinct())
+    nodes = fr.checkpoint(nodes.where(F.col(ENTITY).isNotNull()).distinct())
     pairs = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u").isNotNull() & F.col("v").isNotNull())
-    pairs = fr._checkpoint(pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+    pairs = fr.checkpoint(pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
                            .where(F.col("u") != F.col("v")).distinct())
     for _ in range(MAX_ROUNDS):
-        after_large = fr._checkpoint(_large_star(pairs))
-        after_small = fr._checkpoint(_small_star(after_large))
+        after_large = fr.checkpoint(_large_star(pairs))
+        after_small = fr.checkpoint(_small_star(after_large))
         changed = after_small.join(pairs, ["u", "v"], "left_anti").limit(1).count() > 0 or \
             pairs.join(after_small, ["u", "v"], "left_anti").limit(1).count() > 0
         pairs = after_small
@@ -74,13 +74,13 @@ def resolve_chains(edges: DataFrame, src: str = "src", dst: str = "dst") -> Data
         F.lit(1).alias("hops"),
         F.when(F.col("deg") == 1, F.lit(0)).otherwise(F.lit(2)).alias("status"),
     )
-    state = fr._checkpoint(state)
+    state = fr.checkpoint(state)
     n = state.count()
     rounds = max(1, n).bit_length() + 2
     for _ in range(rounds):
         nxt = state.alias("a").join(state.alias("b"), F.col("a.ptr") == F.col("b.u"), "left")
         walking = F.col("a.status") == 0
-        state = fr._checkpoint(
+        state = fr.checkpoint(
             nxt.select(
                 F.col("a.u").alias("u"),
                 F.when(walking & F.col("b.u").isNotNull(), F.col("b.ptr")).otherwise(F.col("a.ptr")).alias("ptr"),

@@ -60,7 +60,8 @@ def prepare_edges(edges: DataFrame, src: str = "src", dst: str = "dst", extra: S
     return table
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Reliable (not local) eager checkpoint into the session's checkpoint directory."""
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
