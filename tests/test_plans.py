@@ -20,3 +20,14 @@ def test_no_python_evaluation(spark, small):
                 hierarchy.class_subset_with_context, subsets.keep_languages_subset):
         p = plan(job(spark, small))
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p and "PythonUDF" not in p
+
+
+def test_small_frontier_prunes_edge_buckets(spark):
+    from tripleslice.plans import frontier as fr
+
+    edges = spark.createDataFrame([(f"n{i}", f"n{i + 1}") for i in range(50)], "s string, o string")
+    prepared = fr.prepare_edges(edges, "s", "o", bucketed=True)
+    frontier = spark.createDataFrame([("n3",)], "node string")
+    step = fr.expand(frontier, prepared, [], broadcast_frontier=True)
+    assert "dynamicpruning" in plan(step).lower()
+    assert [r["node"] for r in step.collect()] == ["n4"]

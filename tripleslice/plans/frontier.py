@@ -5,7 +5,9 @@ short driver loop over DataFrames.  The driver only decides when to stop; every
 node set stays distributed:
 
 * the edge list is deduplicated once and written as a table under the
-  session's checkpoint directory, its size measured during that write;
+  session's checkpoint directory, its size measured during that write; a large
+  edge table is written in hash buckets of the source node, so a round with a
+  small frontier reads only the buckets it touches (dynamic partition pruning);
 * each round joins the frontier to the edges, removes already-visited nodes with
   an anti-join and writes the new level as a table too, which cuts the lineage
   so plans do not grow with the depth and a lost executor only costs the
@@ -52,11 +54,34 @@ def small(df: DataFrame, limit: int) -> bool:
     return size is not None and 0 <= size <= limit
 
 
-def prepare_edges(edges: DataFrame, src: str = "src", dst: str = "dst", extra: Sequence[str] = ()) -> DataFrame:
-    """Distinct non-null edges ``(src, dst, *extra)``, written once and re-read by every round."""
+_BUCKETS_ATTR = "_tripleslice_src_buckets"
+
+
+def bucket_of(column: str, buckets: int):
+    """Hash bucket of a node, shared by the edge table's folders and the frontier."""
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
+
+
+def prepare_edges(edges: DataFrame, src: str = "src", dst: str = "dst", extra: Sequence[str] = (),
+                  bucketed: bool = False) -> DataFrame:
+    """Distinct non-null edges ``(src, dst, *extra)``, written once and re-read by every round.
+
+    With ``bucketed`` the table is written in one folder per hash bucket of
+    ``src`` (as many buckets as shuffle partitions).  A round whose frontier is
+    broadcast then reads only the buckets its nodes fall in: Spark's dynamic
+    partition pruning turns the frontier's bucket values into a partition filter
+    on the edge scan.  Use it for edge tables too large to broadcast.
+    """
     cols = [F.col(src).alias("src"), F.col(dst).alias("dst"), *[F.col(c) for c in extra]]
-    out = edges.select(*cols).where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
-    table, _, size = materialize(out, "edges")
+    out = edges.select(*cols).where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    if not bucketed:
+        table, _, _ = materialize(out.distinct(), "edges")
+        return table
+    spark = edges.sparkSession
+    buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    out = out.withColumn("b", bucket_of("src", buckets)).repartition(buckets, "b").distinct()
+    table, _, _ = materialize(out, "edges", partition_by="b")
+    setattr(table, _BUCKETS_ATTR, buckets)
     return table
 
 
@@ -66,7 +91,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def materialize(df: DataFrame, name: str = "level") -> tuple[DataFrame, int, int]:
+def materialize(df: DataFrame, name: str = "level", partition_by: str | None = None) -> tuple[DataFrame, int, int]:
     """Write ``df`` as a Parquet table under the work root and read it back, cutting its lineage.
 
     The row count and byte size are observed during the same write, so a round
@@ -78,8 +103,11 @@ def materialize(df: DataFrame, name: str = "level") -> tuple[DataFrame, int, int
     for c in df.columns:
         size = size + F.coalesce(F.length(F.col(c).cast("string")), F.lit(0)) + F.lit(8)
     obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(size), F.lit(0)).alias("b")) \
-        .write.mode("overwrite").parquet(path)
+    writer = df.observe(obs, F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(size), F.lit(0)).alias("b")) \
+        .write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
     metrics = obs.get
     size = int(metrics.get("b", 0) or 0)
     return remember_size(spark.read.parquet(path), size), int(metrics.get("n", 0) or 0), size
@@ -89,10 +117,19 @@ def expand(frontier: DataFrame, edges: DataFrame, keys: Sequence[str], broadcast
            broadcast_edges: bool = False) -> DataFrame:
     """One step: nodes reached from the frontier ``(*keys, node)`` over ``edges (src, dst)``."""
     f = frontier.select(*keys, F.col("node").alias("__from"))
-    e = edges.select("src", "dst")
+    buckets = getattr(edges, _BUCKETS_ATTR, None)
     if broadcast_edges:
+        e = edges.select("src", "dst")
         step = f.join(F.broadcast(e), f["__from"] == e["src"], "inner")
+    elif buckets:
+        # Joining on the bucket too lets dynamic partition pruning skip untouched buckets.
+        e = edges.select("src", "dst", "b")
+        f = f.withColumn("__b", bucket_of("__from", buckets)).where(F.col("__b") >= 0)
+        if broadcast_frontier:
+            f = F.broadcast(f)
+        step = e.join(f, (e["src"] == f["__from"]) & (e["b"] == f["__b"]), "inner")
     else:
+        e = edges.select("src", "dst")
         if broadcast_frontier:
             f = F.broadcast(f)
         step = e.join(f, e["src"] == f["__from"], "inner")
