@@ -63,13 +63,15 @@ def test_live_dump_matches_batch_merge_with_late_and_repeated_changes(spark, tmp
     for i in range(0, len(changes), 2):
         _write_part(spark, src, f"p{i}", changes[i:i + 2], schema)
     state, ckpt = f"{tmp_out}/state", f"{tmp_out}/ckpt"
-    sj.init_state(base, state, 4)
-    sj.live_dump_stream(_stream(spark, src, schema), state, ckpt, 4).awaitTermination()
+    sj.live_dump_stream(_stream(spark, src, schema), state, ckpt).awaitTermination()
     _replay_last_batch(ckpt)
-    sj.live_dump_stream(_stream(spark, src, schema), state, ckpt, 4).awaitTermination()
-    got = sorted(tuple(r) for r in sj.live_dump(spark, state).collect())
+    sj.live_dump_stream(_stream(spark, src, schema), state, ckpt).awaitTermination()
     expected = sorted(tuple(r) for r in apply_changes(base, spark.createDataFrame(changes, schema)).collect())
-    assert got == expected == [("b", "p", "2")]
+    assert sorted(tuple(r) for r in sj.live_dump(base, state).collect()) == expected == [("b", "p", "2")]
+    sj.compact(spark, state)
+    _write_part(spark, src, "p9", [(9, dt(2026, 3, 2), "add", "e", "p", "5")], schema)
+    sj.live_dump_stream(_stream(spark, src, schema), state, ckpt).awaitTermination()
+    assert sorted(tuple(r) for r in sj.live_dump(base, state).collect()) == [("b", "p", "2"), ("e", "p", "5")]
 
 
 def test_hourly_counts_count_late_rows_once(spark, tmp_out):

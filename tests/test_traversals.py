@@ -132,3 +132,14 @@ def test_components_on_a_long_chain(spark):
     edges = spark.createDataFrame(chain, "src string, dst string")
     got = dict(tuple(r) for r in C.connected_components(edges).collect())
     assert got == brute.components(chain)
+
+
+def test_resumable_closure_survives_stops(spark, tmp_out):
+    from tripleslice.plans.resumable import resumable_subclasses
+
+    df = triples_df(spark, TAXONOMY + [("H", "sub", "G"), ("I", "sub", "H")])
+    state = f"{tmp_out}/closure"
+    assert resumable_subclasses(df, "sub", "F", state, stop_after=1).count() == 0
+    assert resumable_subclasses(df, "sub", "F", state, stop_after=1).count() == 0
+    assert ents(resumable_subclasses(df, "sub", "F", state)) == ["G", "H", "I"]
+    assert ents(resumable_subclasses(df, "sub", "F", state)) == ["G", "H", "I"]

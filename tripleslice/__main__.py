@@ -1,4 +1,8 @@
-"""Run program files: ``python -m tripleslice program.txt [more.txt ...]``."""
+"""Run program files: ``python -m tripleslice [--replace] program.txt [more.txt ...]``.
+
+``--replace`` lets a program replace an existing output folder; without it an
+existing output folder is refused.
+"""
 
 from __future__ import annotations
 
@@ -10,11 +14,13 @@ from .plans.programs import run_program_files
 
 
 def main(argv: list[str]) -> int:
-    if not argv:
-        print("usage: python -m tripleslice PROGRAM_FILE [PROGRAM_FILE ...]", file=sys.stderr)
+    replace = "--replace" in argv
+    files = [a for a in argv if a != "--replace"]
+    if not files:
+        print("usage: python -m tripleslice [--replace] PROGRAM_FILE [PROGRAM_FILE ...]", file=sys.stderr)
         return 2
     spark = SparkSession.builder.appName("tripleslice").getOrCreate()
-    report = run_program_files(spark, argv)
+    report = run_program_files(spark, files, replace=replace)
     report.show(truncate=False)
     failed = report.where("status <> 'ok'").count()
     spark.stop()

@@ -16,7 +16,6 @@ from ..streaming import jobs as sj
 from . import table, triples
 from .changes import APPLY_TRIPLE_CHANGES_SQL
 
-BUCKETS = 16
 
 
 def _root(spark: SparkSession, tables_dir: str, name: str) -> str:
@@ -42,13 +41,12 @@ def streaming_ntriples_filter(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def streaming_apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The dump kept current by upserting the ``triple_changes`` stream into a bucketed state table."""
+    """The dump kept current by logging the winning changes of the ``triple_changes`` stream."""
     root = _root(spark, tables_dir, "live-dump")
     state = f"{root}/state"
-    sj.init_state(triples(spark, tables_dir), state, BUCKETS)
-    q = sj.live_dump_stream(_stream(spark, tables_dir, "triple_changes"), state, f"{root}/checkpoint", BUCKETS)
+    q = sj.live_dump_stream(_stream(spark, tables_dir, "triple_changes"), state, f"{root}/checkpoint")
     q.awaitTermination()
-    return sj.live_dump(spark, state)
+    return sj.live_dump(triples(spark, tables_dir), state)
 
 
 def streaming_change_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -104,7 +104,7 @@ def materialize(df: DataFrame, name: str = "level", partition_by: str | None = N
         size = size + F.coalesce(F.length(F.col(c).cast("string")), F.lit(0)) + F.lit(8)
     obs = Observation()
     writer = df.observe(obs, F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(size), F.lit(0)).alias("b")) \
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)

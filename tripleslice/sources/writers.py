@@ -1,6 +1,7 @@
 """Writers: triple tables and entity sets to folders of headerless part files.
 
-Every writer replaces the target folder and refuses a target that the plan
+Every writer refuses an existing target folder unless the caller passes
+``mode="overwrite"`` to replace it, and always refuses a target that the plan
 itself reads (overwriting it would delete the input before it is read).
 
 * N-Triples: ``subject predicate object .``; raw line feeds and carriage returns
@@ -66,7 +67,7 @@ def tsv_lines(df: DataFrame) -> DataFrame:
     return df.select(F.concat_ws("\t", field(S), field(P), field(O)).alias("line"))
 
 
-def write_ntriples(df: DataFrame, path: str, mode: str = "overwrite", compression: str | None = None) -> int:
+def write_ntriples(df: DataFrame, path: str, mode: str = "errorifexists", compression: str | None = None) -> int:
     """Write an N-Triples folder and return the number of rows refused for a null term.
 
     The refused rows are counted while the folder is written, in the same job.
@@ -90,7 +91,7 @@ def refused_rows(df: DataFrame) -> DataFrame:
     return df.where(F.col(S).isNull() | F.col(P).isNull() | F.col(O).isNull())
 
 
-def write_tsv_triples(df: DataFrame, path: str, mode: str = "overwrite", compression: str | None = None):
+def write_tsv_triples(df: DataFrame, path: str, mode: str = "errorifexists", compression: str | None = None):
     refuse_input_target(df, path)
     writer = tsv_lines(df).write.mode(mode)
     if compression:
@@ -98,7 +99,7 @@ def write_tsv_triples(df: DataFrame, path: str, mode: str = "overwrite", compres
     writer.text(path)
 
 
-def write_csv_triples(df: DataFrame, path: str, mode: str = "overwrite", compression: str | None = None):
+def write_csv_triples(df: DataFrame, path: str, mode: str = "errorifexists", compression: str | None = None):
     refuse_input_target(df, path)
     writer = (
         df.select(S, P, O)
@@ -118,7 +119,7 @@ def write_csv_triples(df: DataFrame, path: str, mode: str = "overwrite", compres
     writer.csv(path)
 
 
-def write_triples(df: DataFrame, path: str, format: str | None = None, mode: str = "overwrite",
+def write_triples(df: DataFrame, path: str, format: str | None = None, mode: str = "errorifexists",
                   compression: str | None = None) -> str:
     """Write triples in the format named by the path (``.nt``, ``.tsv``, anything else CSV).
 
@@ -136,7 +137,7 @@ def write_triples(df: DataFrame, path: str, format: str | None = None, mode: str
     return fmt
 
 
-def write_entities(df: DataFrame, path: str, mode: str = "overwrite", column: str | None = None) -> None:
+def write_entities(df: DataFrame, path: str, mode: str = "errorifexists", column: str | None = None) -> None:
     """Write an entity set, one term per line, with no quoting and no trailing dot."""
     refuse_input_target(df, path)
     c = column or (ENTITY if ENTITY in df.columns else df.columns[0])

@@ -1,13 +1,16 @@
 """Structured Streaming jobs: parse-and-filter a line stream, keep a live merged dump, hourly counts.
 
 All three are restartable: progress lives in the query's checkpoint location,
-and every sink write is idempotent per micro-batch (a replayed batch overwrites
-its own output instead of appending twice), so a stop at any point followed by
-a restart neither loses nor repeats rows.
+and every sink write is idempotent per micro-batch: a replayed batch writes a
+new attempt folder and readers take exactly one complete attempt per batch, so
+a stop at any point followed by a restart neither loses nor repeats rows, and
+nothing written earlier is deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,21 +31,50 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def _batch_writer(path: str, fmt: str = "parquet"):
-    """foreachBatch sink that writes each batch to its own folder, replacing a replayed one."""
+def attempt_path(path: str, batch_id: int) -> str:
+    """A fresh folder for one attempt at writing one micro-batch.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(f"{path}/batch={batch_id}")
+    A replayed batch writes a new attempt instead of replacing an earlier one;
+    readers take exactly one complete attempt per batch, so nothing is deleted
+    and nothing is counted twice.
+    """
+    return f"{path}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+
+
+def complete_attempts(spark: SparkSession, path: str) -> dict[int, str]:
+    """For each batch under ``path``, one attempt folder that finished writing (the first by name)."""
+    if not _exists(spark, path):
+        return {}
+    fs, jroot = _fs(spark, path)
+    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    chosen: dict[int, str] = {}
+    for batch in fs.listStatus(jroot):
+        name = batch.getPath().getName()
+        if not (name.startswith("batch=") and name[6:].isdigit()):
+            continue
+        done = sorted(
+            a.getPath().toString() for a in fs.listStatus(batch.getPath())
+            if a.getPath().getName().startswith("attempt=") and fs.exists(Path(a.getPath(), "_SUCCESS"))
+        )
+        if done:
+            chosen[int(name[6:])] = done[0]
+    return chosen
 
-    return write
+
+def read_batches(spark: SparkSession, path: str, schema: str, after: int = -1) -> DataFrame:
+    """One complete attempt of every batch written under ``path`` (batches above ``after``)."""
+    paths = [p for b, p in sorted(complete_attempts(spark, path).items()) if b > after]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def label_line_stream(lines: DataFrame, sink: str, quarantine: str, checkpoint: str,
                       label_predicates=LABEL_PREDICATES, trigger_once: bool = True) -> StreamingQuery:
-    """Parse a stream of ``(line_id, line)`` rows; append labelling triples to ``sink``.
+    """Parse a stream of ``(line_id, line)`` rows; write labelling triples to ``sink``.
 
-    Malformed lines go to ``quarantine`` in the same micro-batch.  The file sink
-    (``sink``) commits each batch exactly once through its own log.
+    Malformed lines go to ``quarantine`` in the same micro-batch.  Each batch
+    writes a fresh attempt folder in each sink (see :func:`attempt_path`).
     """
     classified = classify_lines(lines)
 
@@ -50,9 +82,9 @@ def label_line_stream(lines: DataFrame, sink: str, quarantine: str, checkpoint:
         batch = batch.persist()
         batch.where((F.col("kind") == "triple") & F.col("predicate").isin(list(label_predicates))).select(
             "line_id", "subject", "predicate", "object"
-        ).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
-        batch.where(F.col("kind") == "malformed").select("line_id", "line").write.mode("overwrite").parquet(
-            f"{quarantine}/batch={batch_id}"
+        ).write.mode("errorifexists").parquet(attempt_path(sink, batch_id))
+        batch.where(F.col("kind") == "malformed").select("line_id", "line").write.mode("errorifexists").parquet(
+            attempt_path(quarantine, batch_id)
         )
         batch.unpersist()
 
@@ -61,72 +93,73 @@ def label_line_stream(lines: DataFrame, sink: str, quarantine: str, checkpoint:
     return writer.start()
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All batch folders written by a foreachBatch sink, or an empty frame."""
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/batch=*")
-
-
 # --- live merged dump ---------------------------------------------------------------------------
 
-STATE_SCHEMA = "subject string, predicate string, object string, changed_at timestamp, change_id long, present boolean"
+WINNER_SCHEMA = "subject string, predicate string, object string, changed_at timestamp, change_id long, present boolean"
 
 
-def init_state(base: DataFrame, state: str, buckets: int) -> None:
-    """Write the base dump as the initial state, bucketed by triple hash (once; skipped if present)."""
-    spark = base.sparkSession
-    if _exists(spark, f"{state}/_SUCCESS"):
-        return
-    rows = complete_triples(base).select(
-        *KEY, F.lit(None).cast("timestamp").alias("changed_at"), F.lit(None).cast("long").alias("change_id"),
-        F.lit(True).alias("present"),
-    )
-    rows.withColumn("bucket", F.pmod(F.xxhash64(*KEY), F.lit(buckets))).write.partitionBy("bucket") \
-        .mode("overwrite").parquet(state)
+def _winners(changes: DataFrame) -> DataFrame:
+    """Per triple, the change with the largest ``(changed_at, change_id)``, as ``present`` true/false."""
+    best = F.max(F.struct("changed_at", "change_id", "present")).alias("w")
+    return changes.groupBy(*KEY).agg(best).select(*KEY, "w.changed_at", "w.change_id", "w.present")
 
 
-def merge_batch(batch: DataFrame, state: str, buckets: int) -> None:
-    """Upsert one micro-batch of changes into the bucketed state table.
+def log_batch(batch: DataFrame, state: str, batch_id: int) -> None:
+    """Append one micro-batch's winning change per triple to the change log under ``state``.
 
-    Only the buckets that the batch touches are read and rewritten (dynamic
-    partition overwrite).  The merge keeps, per triple, the change with the
-    largest ``(changed_at, change_id)``; the base state counts as older than any
-    change.  That maximum is idempotent and order-free, so replays, late rows and
-    redeliveries cannot undo a newer change.
+    The log keeps the winning change of each triple, deletes included, so an
+    older change that arrives late can never override a newer one when the log
+    is merged.  The merge is a maximum: order-free and idempotent, so a replayed
+    or reordered batch gives the same state.
     """
-    spark = batch.sparkSession
-    changes = valid_changes(batch).select(
-        *KEY, "changed_at", "change_id", (F.col("op") == "add").alias("present")
-    ).withColumn("bucket", F.pmod(F.xxhash64(*KEY), F.lit(buckets)))
-    changes = changes.persist()
-    touched = [r["bucket"] for r in changes.select("bucket").distinct().collect()]
-    if touched:
-        current = spark.read.schema(STATE_SCHEMA + ", bucket int").parquet(state).where(F.col("bucket").isin(touched))
-        both = current.unionByName(changes.withColumn("bucket", F.col("bucket").cast("int")))
-        order = F.struct(F.coalesce(F.col("changed_at"), F.lit("0001-01-01").cast("timestamp")),
-                         F.coalesce(F.col("change_id"), F.lit(-1).cast("long")), F.col("present"))
-        best = both.groupBy(*KEY, "bucket").agg(F.max(F.struct(order.alias("k"), "changed_at", "change_id", "present")).alias("w"))
-        merged = best.select(*KEY, "w.changed_at", "w.change_id", "w.present", "bucket")
-        merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-         .parquet(state))
-    changes.unpersist()
-
-
-def live_dump_stream(changes: DataFrame, state: str, checkpoint: str, buckets: int,
-                     trigger_once: bool = True) -> StreamingQuery:
-    """Start the stream that upserts a change-feed stream into the state table at ``state``."""
-    writer = changes.writeStream.foreachBatch(lambda b, _: merge_batch(b, state, buckets)).option(
+    valid = valid_changes(batch).select(*KEY, "changed_at", "change_id", (F.col("op") == "add").alias("present"))
+    _winners(valid).write.mode("errorifexists").parquet(attempt_path(f"{state}/log", batch_id))
+
+
+def live_dump_stream(changes: DataFrame, state: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """Start the stream that upserts a change-feed stream into the change log at ``state``."""
+    writer = changes.writeStream.foreachBatch(lambda b, i: log_batch(b, state, i)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if trigger_once else writer
     return writer.start()
 
 
-def live_dump(spark: SparkSession, state: str) -> DataFrame:
-    """The current merged dump held by the state table."""
-    return spark.read.schema(STATE_SCHEMA + ", bucket int").parquet(state).where(F.col("present")).select(*KEY)
+def _latest_snapshot(spark: SparkSession, state: str) -> tuple[int, str | None]:
+    done = complete_attempts(spark, f"{state}/snapshot")
+    if not done:
+        return -1, None
+    last = max(done)
+    return last, done[last]
+
+
+def state_winners(spark: SparkSession, state: str) -> DataFrame:
+    """The winning change of every changed triple: latest snapshot plus the log batches after it."""
+    upto, snap = _latest_snapshot(spark, state)
+    rows = read_batches(spark, f"{state}/log", WINNER_SCHEMA, after=upto)
+    if snap is not None:
+        rows = rows.unionByName(spark.read.schema(WINNER_SCHEMA).parquet(snap))
+    return _winners(rows)
+
+
+def compact(spark: SparkSession, state: str) -> None:
+    """Fold every logged batch into a new snapshot folder, so later reads touch one table.
+
+    Older snapshots and log folders are left in place; readers skip them.
+    """
+    done = complete_attempts(spark, f"{state}/log")
+    if not done:
+        return
+    upto = max(done)
+    state_winners(spark, state).write.mode("errorifexists").parquet(attempt_path(f"{state}/snapshot", upto))
+
+
+def live_dump(base: DataFrame, state: str) -> DataFrame:
+    """The merged dump: the base's complete distinct triples with the winning changes applied."""
+    spark = base.sparkSession
+    wins = state_winners(spark, state)
+    untouched = complete_triples(base).join(wins.select(*KEY), KEY, "left_anti")
+    return untouched.unionByName(wins.where(F.col("present")).select(*KEY))
 
 
 # --- hourly counts --------------------------------------------------------------------------------
@@ -151,7 +184,8 @@ def hourly_counts_stream(changes: DataFrame, sink: str, checkpoint: str, latenes
     out = counts.select(F.col("window.start").alias("window_start"), "op", "changes")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(
+            attempt_path(sink, batch_id))
 
     writer = out.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer

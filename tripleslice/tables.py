@@ -17,8 +17,7 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def complete_versions(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the versions under ``root`` that finished writing."""
+def _versions(spark: SparkSession, root: str, complete_only: bool) -> list[int]:
     fs, jroot = _fs(spark, root)
     if not fs.exists(jroot):
         return []
@@ -27,11 +26,16 @@ def complete_versions(spark: SparkSession, root: str) -> list[int]:
         name = status.getPath().getName()
         if name.startswith("v=") and name[2:].isdigit():
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
+            if not complete_only or fs.exists(marker):
                 out.append(int(name[2:]))
     return sorted(out)
 
 
+def complete_versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the versions under ``root`` that finished writing."""
+    return _versions(spark, root, complete_only=True)
+
+
 def latest_version(spark: SparkSession, root: str) -> DataFrame:
     versions = complete_versions(spark, root)
     if not versions:
@@ -42,8 +46,8 @@ def latest_version(spark: SparkSession, root: str) -> DataFrame:
 def write_version(df: DataFrame, root: str) -> DataFrame:
     """Write ``df`` as the next version under ``root`` and return that version, read back."""
     spark = df.sparkSession
-    versions = complete_versions(spark, root)
+    versions = _versions(spark, root, complete_only=False)  # an unfinished folder keeps its number
     nxt = (versions[-1] + 1) if versions else 1
     path = f"{root.rstrip('/')}/v={nxt}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
