@@ -110,7 +110,8 @@ def materialize(df: DataFrame, name: str = "level", partition_by: str | None = N
     writer.parquet(path)
     metrics = obs.get
     size = int(metrics.get("b", 0) or 0)
-    return remember_size(spark.read.parquet(path), size), int(metrics.get("n", 0) or 0), size
+    # Read back with the known schema: an empty partitioned write leaves no file to infer it from.
+    return remember_size(spark.read.schema(df.schema).parquet(path), size), int(metrics.get("n", 0) or 0), size
 
 
 def expand(frontier: DataFrame, edges: DataFrame, keys: Sequence[str], broadcast_frontier: bool,
