@@ -41,11 +41,3 @@ def small(data_dir):
 @pytest.fixture
 def tmp_out(tmp_path):
     return str(tmp_path)
-
-
-def triples_df(spark, rows):
-    return spark.createDataFrame(rows, "subject string, predicate string, object string")
-
-
-def bag(df):
-    return sorted((tuple(r) for r in df.collect()), key=repr)

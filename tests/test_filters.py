@@ -1,6 +1,6 @@
 """Layer filters and the item graph on a small statement graph with every kind of term."""
 
-from conftest import bag, triples_df
+from helpers import bag, triples_df
 
 from tripleslice.operators import filters as flt
 from tripleslice.operators import joins

@@ -1,7 +1,7 @@
 """Readers and writers: N-Triples grammar, round trips in three formats, format detection, overwrite guard."""
 
 import pytest
-from conftest import bag, triples_df
+from helpers import bag, triples_df
 
 from tripleslice.sources import readers as rd
 from tripleslice.sources import writers as wr

@@ -9,7 +9,7 @@ import duckdb
 from tripleslice.jobs import profiles as J
 from tripleslice.jobs import subsets
 from tripleslice.operators.quality import label_table
-from conftest import triples_df
+from helpers import triples_df
 
 
 def rows_of(folder):

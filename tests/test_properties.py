@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 import brute
-from conftest import bag, triples_df
+from helpers import bag, triples_df
 from tripleslice.operators import filters as flt
 from tripleslice.operators import joins
 from tripleslice.plans import hierarchy as H

@@ -1,6 +1,6 @@
 """The heavy-key join gives exactly the rows of the plain join."""
 
-from conftest import bag
+from helpers import bag
 
 from tripleslice.operators.skew import hot_keys, split_hot_join
 

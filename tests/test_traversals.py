@@ -1,7 +1,7 @@
 """Closures, instances, paths, reachability, components and redirects, against plain-Python searches."""
 
 import duckdb
-from conftest import triples_df
+from helpers import triples_df
 
 import brute
 from tripleslice.jobs import graph as G
