@@ -253,7 +253,7 @@ WHERE object IS NULL OR NOT tagged
 
 
 def sample_triples_per_predicate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A one-percent Bernoulli sample of the row occurrences (no oracle: the sample is random)."""
+    """A one-percent Bernoulli sample of the row occurrences; which rows are kept is random."""
     from ..operators.profile import sample_per_predicate
 
     return sample_per_predicate(triples(spark, tables_dir), 0.01)
