@@ -62,12 +62,26 @@ def bucket_of(column: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
 
 
+BUCKET_BYTES = 64 << 20
+
+
+def bucket_count(df: DataFrame) -> int:
+    """Buckets for an edge table: about 64 MB each by the optimizer's size estimate, at most the shuffle partitions."""
+    spark = df.sparkSession
+    cap = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    try:
+        estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return cap
+    return max(1, min(cap, estimate // BUCKET_BYTES + 1))
+
+
 def prepare_edges(edges: DataFrame, src: str = "src", dst: str = "dst", extra: Sequence[str] = (),
                   bucketed: bool = False) -> DataFrame:
     """Distinct non-null edges ``(src, dst, *extra)``, written once and re-read by every round.
 
     With ``bucketed`` the table is written in one folder per hash bucket of
-    ``src`` (as many buckets as shuffle partitions).  A round whose frontier is
+    ``src`` (about 64 MB per bucket, at most as many as shuffle partitions).  A round whose frontier is
     broadcast then reads only the buckets its nodes fall in: Spark's dynamic
     partition pruning turns the frontier's bucket values into a partition filter
     on the edge scan.  Use it for edge tables too large to broadcast.
@@ -77,8 +91,7 @@ def prepare_edges(edges: DataFrame, src: str = "src", dst: str = "dst", extra: S
     if not bucketed:
         table, _, _ = materialize(out.distinct(), "edges")
         return table
-    spark = edges.sparkSession
-    buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    buckets = bucket_count(out)
     out = out.withColumn("b", bucket_of("src", buckets)).repartition(buckets, "b").distinct()
     table, _, _ = materialize(out, "edges", partition_by="b")
     setattr(table, _BUCKETS_ATTR, buckets)
