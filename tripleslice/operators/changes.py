@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..model import O, P, S
+from ..model import O, P, S, broadcast_limit
+from ..plans.frontier import materialize
 
 KEY = [S, P, O]
 
@@ -59,13 +60,19 @@ def snapshot_diff(base: DataFrame, changes: DataFrame) -> DataFrame:
     """Triples added or removed by the change feed (``change`` is 'added' or 'removed').
 
     Computed from the winning changes alone: an add is new when the triple was
-    absent, a delete removes when it was present.  Only the changed triples meet
-    the dump, in one semi- and one anti-join, instead of comparing two full dumps.
+    absent, a delete removes when it was present.  The dump is never
+    deduplicated or shuffled as a whole: when the winning changes measure under
+    the broadcast threshold, one scan of the dump semi-joins them as a broadcast
+    to find which changed triples it holds; otherwise a shuffle semi-join does.
     """
-    state = complete_triples(base)
-    wins = winning_changes(changes)
-    added = wins.where(F.col("op") == "add").select(*KEY).join(state, KEY, "left_anti")
-    removed = wins.where(F.col("op") == "delete").select(*KEY).join(state, KEY, "left_semi")
+    spark = base.sparkSession
+    wins = winning_changes(changes).select(*KEY, "op")
+    wins, _, size = materialize(wins, "winning-changes")
+    keys = wins.select(*KEY)
+    full = base.where(F.col(S).isNotNull() & F.col(P).isNotNull() & F.col(O).isNotNull()).select(*KEY)
+    held = full.join(F.broadcast(keys) if size <= broadcast_limit(spark) else keys, KEY, "left_semi").distinct()
+    added = wins.where(F.col("op") == "add").select(*KEY).join(held, KEY, "left_anti")
+    removed = wins.where(F.col("op") == "delete").select(*KEY).join(held, KEY, "left_semi")
     return added.withColumn("change", F.lit("added")).unionByName(removed.withColumn("change", F.lit("removed")))
 
 
