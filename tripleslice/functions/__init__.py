@@ -1,0 +1 @@
+"""Column expressions over N-Triples terms: kinds, prefixes, language tags, datatypes, escapes, hosts."""

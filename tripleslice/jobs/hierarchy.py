@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.terms import RDFS_LABEL
-from ..model import ENTITY, entity_frame, entity_set_from_table, fresh_path, work_root
+from ..model import ENTITY, entity_set_from_table, fresh_path, work_root
 from ..operators import joins
 from ..plans import frontier as fr
 from ..plans import hierarchy as H
@@ -225,9 +225,3 @@ def resume_subclass_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 RESUME_SUBCLASS_CLOSURE_SQL = TRANSITIVE_SUBCLASSES_SQL
-
-
-def instances_for(spark: SparkSession, tables_dir: str, seeds) -> DataFrame:
-    """Instances of the strict subclasses of any given seed classes."""
-    return H.instances_of_subclasses(triples(spark, tables_dir), V.SUBCLASS_OF, V.INSTANCE_OF,
-                                     entity_frame(spark, seeds))

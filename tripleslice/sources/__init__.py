@@ -1,0 +1 @@
+"""Readers and writers for triple dumps (N-Triples, CSV, TSV) and entity lists."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: line parse-and-filter, live merged dump, hourly change counts."""
