@@ -225,3 +225,20 @@ def resume_subclass_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 RESUME_SUBCLASS_CLOSURE_SQL = TRANSITIVE_SUBCLASSES_SQL
+
+
+def class_subset_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place-class subset with its statement context, keeping only English and German labels and texts."""
+    from ..operators.filters import keep_languages
+
+    return keep_languages(class_subset_with_context(spark, tables_dir), ["en", "de"])
+
+
+CLASS_SUBSET_LANGUAGES_SQL = r"""
+SELECT subject, predicate, object FROM (
+  SELECT *, lower(regexp_extract(object, '^"(?:[^"\\]|\\.)*"@([A-Za-z0-9-]+)$', 1)) AS tag,
+         regexp_full_match(object, '(?s)^"(?:[^"\\]|\\.)*"@[A-Za-z0-9-]+$') AS tagged
+  FROM (""" + CLASS_SUBSET_WITH_CONTEXT_SQL + r""") subset)
+WHERE object IS NULL OR NOT tagged
+   OR tag IN ('en', 'de') OR starts_with(tag, 'en-') OR starts_with(tag, 'de-')
+"""
