@@ -14,6 +14,7 @@ from ..model import entity_set_from_table
 from ..operators import filters as flt
 from ..operators import joins
 from ..operators.skew import split_hot_join
+from ..plans.frontier import materialize
 from . import table, triples
 from . import vocabulary as V
 
@@ -261,7 +262,13 @@ def sample_triples_per_predicate(spark: SparkSession, tables_dir: str) -> DataFr
 
 def facts_with_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statement values of items together with the source items their references cite."""
-    df = triples(spark, tables_dir)
+    dump = triples(spark, tables_dir)
+    # One scan keeps the four kinds of rows a sourced fact is made of; the joins read that table.
+    wanted = (
+        F.col("predicate").startswith(V.CLAIM_PREFIX) | F.col("predicate").startswith(V.STATEMENT_VALUE_PREFIX)
+        | (F.col("predicate") == V.DERIVED_FROM) | (F.col("predicate") == V.STATED_IN)
+    )
+    df, _, _ = materialize(dump.where(wanted), "sourced-fact-rows")
     digits = r"(\d+)>$"
     claims = df.where(F.col("predicate").startswith(V.CLAIM_PREFIX) & F.col("subject").startswith("<" + V.ITEM)
                       & F.col("object").startswith("<" + V.STATEMENT))
