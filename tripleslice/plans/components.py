@@ -9,52 +9,60 @@ use pointer jumping, so a chain of length n resolves in about log2(n) rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ..model import ENTITY
+from ..model import ENTITY, fresh_path
 from . import frontier as fr
 
-MAX_ROUNDS = 200
-
 
 def _large_star(pairs: DataFrame) -> DataFrame:
-    both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))).where(F.col("u") != F.col("v"))
+    """Link every node's larger neighbours to the smallest node among its neighbours and itself."""
+    both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
     low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (
-        both.where(F.col("v") > F.col("u"))
-        .join(low, "u")
-        .select(F.col("v").alias("u"), F.col("m").alias("v"))
-        .distinct()
-    )
+    return both.where(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:
-    oriented = pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where(F.col("u") != F.col("v"))
-    oriented = oriented.distinct()
-    low = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    neighbours = oriented.join(low, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-    centre = low.select("u", F.col("m").alias("v"))
-    return neighbours.unionByName(centre).distinct()
+    """Link every node and its smaller neighbours to the smallest of them; ``pairs`` has the larger node in ``u``."""
+    low = pairs.groupBy("u").agg(F.min("v").alias("m"))
+    neighbours = pairs.join(low, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return neighbours.unionByName(low.select("u", F.col("m").alias("v"))).distinct()
+
+
+def _write_pairs(pairs: DataFrame) -> tuple[DataFrame, tuple]:
+    """Write a round's pairs as a table; return it with a fingerprint of its rows, observed during the write."""
+    seen = Observation()
+    row = F.xxhash64("u", "v")
+    path = fresh_path(pairs.sparkSession, "components")
+    pairs.observe(seen, F.count(F.lit(1)).alias("rows"), F.bit_xor(row).alias("xor"),
+                  F.sum(F.shiftright(row, 32)).alias("sum")).write.parquet(path)
+    found = seen.get
+    return pairs.sparkSession.read.schema(pairs.schema).parquet(path), (found["rows"], found["xor"], found["sum"])
+
+
+def component_roots(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(entity, component)`` for every node that is not the smallest of its component.
+
+    Rounds go on until one changes nothing.  A round is one job: its pairs are
+    written to the shared work folder, so a lost executor costs that round.
+    """
+    a, b = F.col(src), F.col(dst)
+    pairs = edges.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
+    pairs, before = _write_pairs(pairs)
+    while before[0]:
+        pairs, after = _write_pairs(_small_star(_large_star(pairs)))
+        if after == before:
+            break
+        before = after
+    return pairs.select(F.col("u").alias(ENTITY), F.col("v").alias("component"))
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(entity, component)`` for every node of an undirected edge list; the component is its smallest node."""
     nodes = edges.select(F.col(src).alias(ENTITY)).unionByName(edges.select(F.col(dst).alias(ENTITY)))
-    nodes = fr.checkpoint(nodes.where(F.col(ENTITY).isNotNull()).distinct())
-    pairs = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u").isNotNull() & F.col("v").isNotNull())
-    pairs = fr.checkpoint(pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-                           .where(F.col("u") != F.col("v")).distinct())
-    for _ in range(MAX_ROUNDS):
-        after_large = fr.checkpoint(_large_star(pairs))
-        after_small = fr.checkpoint(_small_star(after_large))
-        changed = after_small.join(pairs, ["u", "v"], "left_anti").limit(1).count() > 0 or \
-            pairs.join(after_small, ["u", "v"], "left_anti").limit(1).count() > 0
-        pairs = after_small
-        if not changed:
-            break
-    # After convergence every non-minimal node has exactly one pair (node, minimum).
-    root = pairs.groupBy(F.col("u").alias(ENTITY)).agg(F.min("v").alias("component"))
+    nodes = nodes.where(F.col(ENTITY).isNotNull()).distinct()
+    root = component_roots(edges, src, dst)
     return nodes.join(root, ENTITY, "left").select(ENTITY, F.coalesce(F.col("component"), F.col(ENTITY)).alias("component"))
 
 
