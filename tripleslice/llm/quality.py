@@ -137,6 +137,13 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
+def training_rows(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """Features with their ``label``, outside the held-out fifth; of several labels for one id the lowest counts."""
+    known, n = counted(labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id")
+                       .agg(F.min("quality").alias("label")), "labels")
+    return join_narrow(features.where(~held_out(F.col("doc_id"))), known, n, "doc_id")
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, held_out, score`` per row of ``docs``, learnt from ``labels`` (doc_id, quality) outside the held-out fifth.
 
@@ -144,7 +151,25 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     with a null id are scored and never used for fitting.
     """
     features = staged(document_features(docs), "features")
-    known, n = counted(labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id")
-                       .agg(F.min("quality").alias("label")), "labels")
-    train = join_narrow(features.where(~held_out(F.col("doc_id"))), known, n, "doc_id")
-    return score_features(features, fit_discriminant(train)).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score")
+    return score_features(features, fit_discriminant(training_rows(features, labels))).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score")
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, threshold: float, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``threshold``, with all their columns.
+
+    Each row is judged by its own text, so rows with null or repeated ids need no join.
+    """
+    model = fit_discriminant(training_rows(document_features(docs, text=text), labels))
+    if isinstance(model, float):
+        return docs if model >= threshold else docs.limit(0)
+    at = docs.columns.index(text)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, ends = H.text_bytes(batch.column(at))
+            for first, last in H.pieces(ends):
+                part = ends[first : last + 1]
+                scores = model.scores(_document_features(data[part[0] : part[-1]], part - part[0]))
+                yield batch.slice(first, last - first).filter(pa.array(scores >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
