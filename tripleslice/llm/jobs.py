@@ -1,7 +1,7 @@
 """The corpus operators applied to a folder of Parquet tables.
 
 Each job takes ``(spark, tables_dir)``, reads whole tables and returns one row per
-document.  Texts are replaced by digests, so results can be compared between runs.
+document or vector.  Texts are replaced by digests, so results can be compared between runs.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, license_scan, line_dedup, near_duplicates, quality, sharding, source_mix
+from . import bpe, license_scan, line_dedup, near_duplicates, nearest, pivot_index, quality, sharding, source_mix
 
 SHARDS = 40
 GOOD_QUALITY = 0.3
@@ -73,3 +73,13 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.assign_shards(docs, SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of nearly equal vectors within each label."""
+    return pivot_index.near_duplicate_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return nearest.nearest_neighbours(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
