@@ -5,8 +5,8 @@ lists hold the vectors of each reference; two vectors that share enough referenc
 candidates, and their exact cosine decides.
 
 References are fixed random directions, so nothing is fitted and recall does not depend
-on the data: at cosine 0.93 in 64 dimensions about one pair in a thousand shares too
-few references, and closer pairs almost never do.
+on the data: at a cosine of exactly 0.93 about one pair in ten thousand shares too few
+references, and closer pairs almost never do.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from .blocks import block_pairs, forest
 from .tables import staged
 from .vectors import matrix, usable
 
-PIVOTS, NEAREST, SHARED = 512, 8, 2
+PIVOTS, NEAREST, SHARED = 512, 12, 2
 COSINE = 0.93
 BLOCK = 2048
 _FOUND = "class_id bigint, links bigint, other bigint"
