@@ -1,5 +1,7 @@
 """Readers and writers: N-Triples grammar, round trips in three formats, format detection, overwrite guard."""
 
+import os
+
 import pytest
 from helpers import bag, triples_df
 
@@ -108,3 +110,14 @@ def test_refuses_to_overwrite_its_input(spark, tmp_out):
     with pytest.raises(ValueError):
         wr.write_triples(src, f"{tmp_out}/in.tsv")
     assert src.count() == 1
+
+
+def test_refuses_its_input_however_the_path_is_written(spark, tmp_out):
+    df = triples_df(spark, [("<x:a>", "<x:p>", "<x:b>")])
+    folder = f"{tmp_out}/my dump.tsv"
+    wr.write_triples(df, folder)
+    src = rd.read_triples(spark, folder)
+    for path in (folder, f"file://{folder}", f"{tmp_out}/other/../my dump.tsv", os.path.relpath(folder), tmp_out):
+        with pytest.raises(ValueError, match="refusing"):
+            wr.write_triples(src, path, format="tsv", mode="overwrite")
+    assert src.count() == 1

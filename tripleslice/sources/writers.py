@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..model import ENTITY, O, P, S
@@ -27,20 +27,24 @@ from .readers import output_format
 log = logging.getLogger(__name__)
 
 
-def _norm(path: str) -> str:
-    p = path
-    for scheme in ("file://", "file:"):
-        if p.startswith(scheme):
-            p = p[len(scheme):]
-            break
-    return p.rstrip("/")
+def _location(spark: SparkSession, path: str, encoded: bool = False) -> str:
+    """The full, decoded location of a path, as its own file system resolves it.
+
+    ``encoded`` is for the URIs that Spark lists as input files.
+    """
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path) if encoded else path)
+    system = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    full = system.makeQualified(place).toUri().normalize()
+    return f"{full.getScheme()}://{full.getAuthority() or ''}{full.getPath()}".rstrip("/")
 
 
 def refuse_input_target(df: DataFrame, path: str) -> None:
     """Raise when ``path`` is, contains or lies inside a file that ``df`` reads."""
-    target = _norm(path)
+    spark = df.sparkSession
+    target = _location(spark, path)
     for f in df.inputFiles():
-        src = _norm(f)
+        src = _location(spark, f, encoded=True)
         if src == target or src.startswith(target + "/") or target.startswith(src + "/"):
             raise ValueError(f"refusing to overwrite {path!r}: the plan reads {f!r}")
 
