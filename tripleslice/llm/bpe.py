@@ -31,9 +31,9 @@ LETTER, NUMBER, BLANK, OTHER = range(4)
 _DECODED = "doc_id bigint, ids binary, text string"
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Texts that share one word table: about this many bytes.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 #: Words whose ids a worker remembers from one block to the next.
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 1 << 16
 
 
 @lru_cache(maxsize=1)

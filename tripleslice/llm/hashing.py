@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 20
 
 _RNG = np.random.default_rng(20_240_607)
 _BYTE = _RNG.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
