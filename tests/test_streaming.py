@@ -84,7 +84,8 @@ def test_hourly_counts_count_late_rows_once(spark, tmp_out):
         (3, dt(2026, 3, 6, 1, 0), "add", "a", "p", "o"),
         (4, dt(2026, 3, 1, 10, 20), "add", "a", "p", "o"),  # four days late
         (1, dt(2026, 3, 5, 10, 5), "add", "a", "p", "o"),  # redelivered
-        (5, dt(2026, 3, 5, 10, 30), "ADD ", "a", "p", "o"),
+        (5, dt(2026, 3, 5, 10, 30), "ADD\t\n", "a", "p", "o"),
+        (6, dt(2026, 1, 2, 8, 59), "add", "a", "p", "o"),  # two months late
     ]
     src = f"{tmp_out}/changes"
     for i in range(0, len(changes), 2):
@@ -95,4 +96,4 @@ def test_hourly_counts_count_late_rows_once(spark, tmp_out):
     sj.hourly_counts_stream(_stream(spark, src, schema), sink, ckpt).awaitTermination()
     got = {(r["window_start"], r["op"]): r["changes"] for r in sj.hourly_counts(spark, sink).collect()}
     assert got == {(dt(2026, 3, 5, 10), "add"): 2, (dt(2026, 3, 5, 10), "delete"): 1,
-                   (dt(2026, 3, 6, 1), "add"): 1, (dt(2026, 3, 1, 10), "add"): 1}
+                   (dt(2026, 3, 6, 1), "add"): 1, (dt(2026, 3, 1, 10), "add"): 1, (dt(2026, 1, 2, 8), "add"): 1}

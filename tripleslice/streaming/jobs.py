@@ -164,36 +164,24 @@ def live_dump(base: DataFrame, state: str) -> DataFrame:
 
 # --- hourly counts --------------------------------------------------------------------------------
 
-def hourly_counts_stream(changes: DataFrame, sink: str, checkpoint: str, lateness: str = "7 days",
-                         trigger_once: bool = True) -> StreamingQuery:
-    """Distinct valid changes per hour and op, with late rows counted in their own hour.
+def hourly_counts_stream(changes: DataFrame, sink: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """Log the valid changes of each micro-batch with the UTC hour of their ``changed_at``.
 
-    Duplicated change_ids are dropped within the watermark, the counts are kept in
-    streaming state, and each batch emits the windows it updated; the sink keeps
-    the latest emitted count per window, so restarts do not double count.
+    The log is narrow and needs no watermark, so a change counts in its own hour
+    however late it arrives.
     """
-    op = F.lower(F.trim(F.col("op")))
-    valid = (
-        changes.where(F.col("subject").isNotNull() & F.col("predicate").isNotNull() & F.col("object").isNotNull())
-        .withColumn("op", op)
-        .where(F.col("op").isin("add", "delete"))
-        .withWatermark("changed_at", lateness)
-        .dropDuplicatesWithinWatermark(["change_id"])
-    )
-    counts = valid.groupBy(F.window("changed_at", "1 hour"), "op").agg(F.count(F.lit(1)).alias("changes"))
-    out = counts.select(F.col("window.start").alias("window_start"), "op", "changes")
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("changed_at") / 3600) * 3600)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(
-            attempt_path(sink, batch_id))
+        valid_changes(batch).select("change_id", hour.alias("window_start"), "op") \
+            .write.mode("errorifexists").parquet(attempt_path(sink, batch_id))
 
-    writer = out.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
     return writer.start()
 
 
 def hourly_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """Final count per (window_start, op): the value from the latest batch that emitted it."""
-    rows = read_batches(spark, sink, "window_start timestamp, op string, changes long, batch_id long")
-    best = rows.groupBy("window_start", "op").agg(F.max_by("changes", "batch_id").alias("changes"))
-    return best
+    """Distinct changes per (window_start, op) over all logged batches; a redelivered change counts once."""
+    rows = read_batches(spark, sink, "change_id long, window_start timestamp, op string")
+    return rows.groupBy("window_start", "op").agg(F.count_distinct("change_id").alias("changes"))
