@@ -5,8 +5,8 @@ can hold a third of all rows.  A shuffle join sends every row of such a key to
 one task.  :func:`split_hot_join` finds the heavy keys first with Spark's
 frequent-items sketch (one pass over the key column, bounded output: at most
 ``1 / support`` candidates), joins the rows of those keys against a broadcast of
-the matching slice of the other side, which is small because it holds only
-those keys, and joins every other row with an ordinary shuffle join.
+the matching slice of the other side, if that measures small, and joins every
+other row with an ordinary shuffle join.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..model import small_enough_to_broadcast
+
 DEFAULT_SUPPORT = 0.01
 
 
@@ -39,7 +41,12 @@ def split_hot_join(big: DataFrame, other: DataFrame, big_col: str, other_col: st
     hot_rows = big.where(is_hot)
     cold_rows = big.where(~is_hot | F.col(big_col).isNull())
     hot_other = other.where(F.col(other_col).isin(hot))
-    return _join(hot_rows, hot_other, big_col, other_col, how, broadcast=True).unionByName(
+    if how == "inner":
+        small = small_enough_to_broadcast(big.sparkSession, hot_other)
+    else:
+        # One row per heavy key is enough here, and there are at most 1 / support of those.
+        hot_other, small = hot_other.select(other_col).distinct(), True
+    return _join(hot_rows, hot_other, big_col, other_col, how, broadcast=small).unionByName(
         _join(cold_rows, other.where(~F.col(other_col).isin(hot)), big_col, other_col, how, broadcast=False)
     )
 
