@@ -117,13 +117,14 @@ def read_ntriples(spark: SparkSession, path: str, on_malformed: str = "drop") ->
     return parse_ntriples(spark.read.text(path).withColumnRenamed("value", "line"), on_malformed=on_malformed)
 
 
-def read_csv_triples(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_csv_triples(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Scan a headerless comma-separated triple dump with RFC 4180 quoting.
 
     A quoted empty field is an empty string and an unquoted empty field a null.
-    Short records give nulls; extra fields are ignored.  ``multiline=True`` is
-    needed only when quoted fields hold raw line breaks; it reads each file in a
-    single task, so keep it off for large dumps written without raw line breaks.
+    Short records give nulls; extra fields are ignored.  Quoted fields may hold raw
+    line breaks, so each file is read in one task; the CSV writer keeps its files
+    small for that.  Pass ``multiline=False`` to split a single huge file that is
+    known to have no line breaks inside fields.
     """
     empty_marker = "\u0000\u0001empty\u0001\u0000"
     df = (
@@ -162,7 +163,7 @@ def read_tsv_triples(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_triples(spark: SparkSession, path: str, format: str | None = None, on_malformed: str = "drop",
-                 multiline: bool = False) -> DataFrame:
+                 multiline: bool = True) -> DataFrame:
     """Read a triple dump; the format defaults from the path's extension (nt, csv or tsv)."""
     fmt = format or format_from_path(path)
     if fmt == "nt":

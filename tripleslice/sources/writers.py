@@ -17,6 +17,7 @@ itself reads (overwriting it would delete the input before it is read).
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ from .readers import output_format
 
 log = logging.getLogger(__name__)
 
+#: Rows in one CSV file: quoted line breaks mean that a file is read by a single task.
+CSV_FILE_ROWS = 1_000_000
+
 
 def _location(spark: SparkSession, path: str, encoded: bool = False) -> str:
     """The full, decoded location of a path, as its own file system resolves it.
@@ -61,14 +65,14 @@ def ntriples_lines(df: DataFrame) -> DataFrame:
     )
 
 
-def tsv_lines(df: DataFrame) -> DataFrame:
+def tsv_lines(df: DataFrame, columns: Sequence[str] = (S, P, O)) -> DataFrame:
     """One tab-separated line per row (``line`` column); nulls become empty fields."""
 
     def field(c: str) -> Column:
-        v = F.replace(F.col(c), F.lit("\t"), F.lit("\\t"))
+        v = F.replace(F.col(c).cast("string"), F.lit("\t"), F.lit("\\t"))
         return F.coalesce(_escape_line_breaks(v), F.lit(""))
 
-    return df.select(F.concat_ws("\t", field(S), field(P), field(O)).alias("line"))
+    return df.select(F.concat_ws("\t", *map(field, columns)).alias("line"))
 
 
 def write_ntriples(df: DataFrame, path: str, mode: str = "errorifexists", compression: str | None = None) -> int:
@@ -95,18 +99,20 @@ def refused_rows(df: DataFrame) -> DataFrame:
     return df.where(F.col(S).isNull() | F.col(P).isNull() | F.col(O).isNull())
 
 
-def write_tsv_triples(df: DataFrame, path: str, mode: str = "errorifexists", compression: str | None = None):
+def write_tsv_triples(df: DataFrame, path: str, mode: str = "errorifexists", compression: str | None = None,
+                      columns: Sequence[str] = (S, P, O)):
     refuse_input_target(df, path)
-    writer = tsv_lines(df).write.mode(mode)
+    writer = tsv_lines(df, columns).write.mode(mode)
     if compression:
         writer = writer.option("compression", compression)
     writer.text(path)
 
 
-def write_csv_triples(df: DataFrame, path: str, mode: str = "errorifexists", compression: str | None = None):
+def write_csv_triples(df: DataFrame, path: str, mode: str = "errorifexists", compression: str | None = None,
+                      columns: Sequence[str] = (S, P, O)):
     refuse_input_target(df, path)
     writer = (
-        df.select(S, P, O)
+        df.select(*columns)
         .write.mode(mode)
         .option("header", "false")
         .option("sep", ",")
@@ -117,6 +123,7 @@ def write_csv_triples(df: DataFrame, path: str, mode: str = "errorifexists", com
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("lineSep", "\n")
+        .option("maxRecordsPerFile", CSV_FILE_ROWS)
     )
     if compression:
         writer = writer.option("compression", compression)
