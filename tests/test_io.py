@@ -5,6 +5,7 @@ import os
 import pytest
 from helpers import bag, triples_df
 
+from tripleslice.operators.filters import keep_languages
 from tripleslice.sources import readers as rd
 from tripleslice.sources import writers as wr
 
@@ -46,6 +47,14 @@ def test_line_kinds_and_terms(spark):
     assert bad == sorted(MALFORMED)
 
 
+def test_line_rules_hold_to_the_very_end(spark):
+    # lines made up for the test: a carriage return after the dot, a form feed before a comment
+    df = lines_df(spark, ["<x:a> <x:p> <x:b> .\r", "\f# note", " \r"])
+    assert {r["line_id"]: r["kind"] for r in rd.classify_lines(df).collect()} == {0: "malformed", 1: "comment", 2: "blank"}
+    terms = triples_df(spark, [("<x:a>", "<x:p>", '"salut"@fr\n'), ("<x:a>", "<x:p>", '"salut"@fr')])
+    assert keep_languages(terms, ["en"]).count() == 1
+
+
 def test_fail_on_malformed(spark):
     df = lines_df(spark, GOOD + MALFORMED)
     with pytest.raises(Exception):
@@ -64,16 +73,16 @@ def test_round_trip(spark, tmp_out, ext):
     triples = rd.parse_ntriples(lines_df(spark, GOOD))
     path = f"{tmp_out}/out.{ext}"
     assert wr.write_triples(triples, path) == ext
-    back = rd.read_triples(spark, path, multiline=True) if ext == "csv" else rd.read_triples(spark, path)
-    assert bag(back) == bag(triples)
+    assert bag(rd.read_triples(spark, path)) == bag(triples)
 
 
 def test_nulls_and_edge_spaces_round_trip_in_csv_and_tsv(spark, tmp_out):
     # odd terms made up for the test: nulls, edge spaces, commas, quotes, an empty string
     rows = [(" <x:a>", "<x:p> ", '"a, \\"b\\""'), (None, "<x:p>", None), ("<x:a>", None, '"x"'), ("<x:a>", "<x:p>", "")]
     df = triples_df(spark, rows)
-    wr.write_triples(df, f"{tmp_out}/d.csv")
-    assert bag(rd.read_triples(spark, f"{tmp_out}/d.csv", multiline=True)) == bag(df)
+    broken = df.unionByName(triples_df(spark, [("<x:a>", "<x:p>", '"first\nsecond"')]))
+    wr.write_triples(broken, f"{tmp_out}/d.csv")
+    assert bag(rd.read_triples(spark, f"{tmp_out}/d.csv")) == bag(broken)
     wr.write_triples(df, f"{tmp_out}/d.tsv")
     expected = sorted([tuple(None if v == "" else v for v in r) for r in rows], key=repr)
     assert bag(rd.read_triples(spark, f"{tmp_out}/d.tsv")) == expected

@@ -34,15 +34,16 @@ TRIPLE_LINE_RE = (
     r"(?s)^[ \t]*(" + IRI_RE + "|" + BLANK_RE + r")"
     r"[ \t]*(" + IRI_RE + r")"
     r"[ \t]*(" + IRI_RE + "|" + BLANK_OBJECT_RE + "|" + LITERAL_RE + r")"
-    r"[ \t]*\.[ \t]*(?:#.*)?$"
+    r"[ \t]*\.[ \t]*(?:#.*)?\z"
 )
-COMMENT_LINE_RE = r"^[ \t]*#"
-BLANK_LINE_RE = r"^[ \t]*$"
+COMMENT_LINE_RE = r"^\s*#"
+BLANK_LINE_RE = r"^\s*\z"
 
-# Whole-term tests, used to validate terms of a triple table.
-IRI_TERM_RE = "(?s)^" + IRI_RE + "$"
-SUBJECT_TERM_RE = "(?s)^(?:" + IRI_RE + "|" + BLANK_RE + ")$"
-OBJECT_TERM_RE = "(?s)^(?:" + IRI_RE + "|" + BLANK_RE + "|" + LITERAL_RE + ")$"
+# Whole-term tests, used to validate terms of a triple table.  "\z" is the very end; "$" would
+# also match before a final line break.
+IRI_TERM_RE = "(?s)^" + IRI_RE + r"\z"
+SUBJECT_TERM_RE = "(?s)^(?:" + IRI_RE + "|" + BLANK_RE + r")\z"
+OBJECT_TERM_RE = "(?s)^(?:" + IRI_RE + "|" + BLANK_OBJECT_RE + "|" + LITERAL_RE + r")\z"
 
 # The W3C and schema.org predicates that name or describe a resource.
 LABEL_PREDICATES = (
@@ -75,13 +76,13 @@ def is_node(c: Column | str) -> Column:
 
 def lang_tag(c: Column | str) -> Column:
     """Language tag as written, or null when the term is not a language-tagged literal."""
-    tag = F.regexp_extract(col_(c), "(?s)^" + LANG_LITERAL_RE + "$", 1)
+    tag = F.regexp_extract(col_(c), "(?s)^" + LANG_LITERAL_RE + r"\z", 1)
     return F.when(tag != "", tag)
 
 
 def datatype_iri(c: Column | str) -> Column:
     """Datatype IRI (with brackets) of a typed literal, else null."""
-    dt = F.regexp_extract(col_(c), "(?s)^" + TYPED_LITERAL_RE + "$", 1)
+    dt = F.regexp_extract(col_(c), "(?s)^" + TYPED_LITERAL_RE + r"\z", 1)
     return F.when(dt != "", dt)
 
 

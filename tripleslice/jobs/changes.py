@@ -32,10 +32,10 @@ def apply_triple_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _VALID_CHANGES_SQL = """
 valid AS (
-  SELECT DISTINCT ON (change_id) change_id, changed_at, lower(trim(op)) AS op, subject, predicate, object
+  SELECT DISTINCT ON (change_id) change_id, changed_at, lower(regexp_replace(op, '^[[:space:]]+|[[:space:]]+$', '', 'g')) AS op, subject, predicate, object
   FROM triple_changes
   WHERE subject IS NOT NULL AND predicate IS NOT NULL AND object IS NOT NULL
-    AND lower(trim(op)) IN ('add', 'delete')),
+    AND lower(regexp_replace(op, '^[[:space:]]+|[[:space:]]+$', '', 'g')) IN ('add', 'delete')),
 wins AS (
   SELECT subject, predicate, object, arg_max(op, (changed_at, change_id)) AS op
   FROM valid GROUP BY subject, predicate, object),

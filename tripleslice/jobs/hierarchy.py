@@ -16,7 +16,8 @@ from ..model import ENTITY, entity_set_from_table, fresh_path, work_root
 from ..operators import joins
 from ..plans import frontier as fr
 from ..plans import hierarchy as H
-from ..sources.writers import write_entities
+from ..sources.readers import read_triples
+from ..sources.writers import write_entities, write_triples
 from . import table, triples
 from . import vocabulary as V
 
@@ -162,10 +163,12 @@ def _place_instances(df: DataFrame) -> DataFrame:
 
 
 def class_subset_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every row about an instance of the place class or of its subclasses."""
+    """Every row about an instance of the place class or of its subclasses, written as a CSV folder and read back."""
     df = triples(spark, tables_dir)
     items = fr.checkpoint(_place_instances(df))
-    return joins.triples_about(df, items)
+    out = f"{fresh_path(spark, 'class-subset')}/subset.csv"
+    write_triples(joins.triples_about(df, items), out)
+    return read_triples(spark, out)
 
 
 _PLACE_INSTANCES_SQL = _below_sql(f"SELECT '{V.PLACE_CLASS}'") + f""",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.terms import LABEL_PREDICATES, RDFS_LABEL
+from ..model import fresh_path
 from ..operators import profile as pr
 from ..operators import quality as q
 from . import triples
@@ -140,8 +141,10 @@ def term_variant_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every row occurrence with a problem, once per problem."""
-    return q.validate_triples(triples(spark, tables_dir))
+    """Every row occurrence with a problem, once per problem, written to a quarantine table."""
+    out = fresh_path(spark, "invalid-triples")
+    q.validate_triples(triples(spark, tables_dir)).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def dangling_item_objects(spark: SparkSession, tables_dir: str) -> DataFrame:

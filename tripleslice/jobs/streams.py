@@ -51,7 +51,7 @@ def streaming_apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_change_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly distinct valid changes per op, computed on the ``triple_changes`` stream."""
-    root = _root(spark, tables_dir, "hourly-counts")
+    root = _root(spark, tables_dir, "hourly-changes")
     q = sj.hourly_counts_stream(_stream(spark, tables_dir, "triple_changes"), f"{root}/sink", f"{root}/checkpoint")
     q.awaitTermination()
     return sj.hourly_counts(spark, f"{root}/sink")
@@ -69,10 +69,10 @@ STREAMING_NTRIPLES_FILTER_SQL = _label_lines_sql()
 
 STREAMING_CHANGE_COUNTS_HOURLY_SQL = """
 WITH valid AS (
-  SELECT DISTINCT ON (change_id) change_id, changed_at, lower(trim(op)) AS op
+  SELECT DISTINCT ON (change_id) change_id, changed_at, lower(regexp_replace(op, '^[[:space:]]+|[[:space:]]+$', '', 'g')) AS op
   FROM triple_changes
   WHERE subject IS NOT NULL AND predicate IS NOT NULL AND object IS NOT NULL
-    AND lower(trim(op)) IN ('add', 'delete'))
+    AND lower(regexp_replace(op, '^[[:space:]]+|[[:space:]]+$', '', 'g')) IN ('add', 'delete'))
 SELECT timezone('UTC', time_bucket(INTERVAL 1 HOUR, changed_at)) AS window_start, op, count(DISTINCT change_id) AS changes
 FROM valid GROUP BY 1, 2
 """

@@ -24,11 +24,10 @@ def complete_triples(df: DataFrame) -> DataFrame:
 
 
 def valid_changes(changes: DataFrame) -> DataFrame:
-    """Changes with three terms and an op of add/delete (trimmed, any case), each change_id once."""
-    op = F.lower(F.trim(F.col("op")))
+    """Changes with three terms and an op of add/delete (any case, white space around it ignored), each change_id once."""
     return (
         changes.where(F.col(S).isNotNull() & F.col(P).isNotNull() & F.col(O).isNotNull())
-        .withColumn("op", op)
+        .withColumn("op", F.lower(F.trim("op", F.lit(" \t\n\r\x0b\x0c"))))
         .where(F.col("op").isin("add", "delete"))
         .select("change_id", "changed_at", "op", S, P, O)
         .dropDuplicates(["change_id"])

@@ -116,5 +116,5 @@ def keep_languages(df: DataFrame, languages: Iterable[str]) -> DataFrame:
     allowed = F.lit(False)
     for lang in langs:
         allowed = allowed | (tag == lang) | tag.startswith(lang + "-")
-    tagged = F.col(O).isNotNull() & F.col(O).startswith('"') & F.col(O).rlike("(?s)^" + LANG_LITERAL_RE + "$")
+    tagged = F.col(O).isNotNull() & F.col(O).startswith('"') & F.col(O).rlike("(?s)^" + LANG_LITERAL_RE + r"\z")
     return df.where(~F.coalesce(tagged & ~allowed, F.lit(False)))

@@ -16,7 +16,7 @@ def validate_triples(df: DataFrame) -> DataFrame:
     ``bad_predicate`` and ``bad_object`` (the whole term must match the grammar).
     """
     def edge_space(c: str):
-        return F.col(c).rlike(r"(?s)^\s|\s$")
+        return F.col(c).rlike(r"^\s|\s\z")
 
     checks = [
         ("null_term", F.col(S).isNull() | F.col(P).isNull() | F.col(O).isNull()),
@@ -52,7 +52,7 @@ def label_table(df: DataFrame, item_prefix: str, label_predicate: str) -> DataFr
     rows = df.where(
         (F.col(P) == label_predicate) & F.col(S).startswith(iri_prefix(item_prefix)) & F.col(O).startswith('"')
     )
-    parts = "(?s)^" + LANG_LITERAL_PARTS_RE + "$"
+    parts = "(?s)^" + LANG_LITERAL_PARTS_RE + r"\z"
     parsed = rows.select(
         F.col(S).alias("item"),
         F.regexp_extract(F.col(O), parts, 1).alias("body"),

@@ -99,7 +99,7 @@ def cycle_members(df: DataFrame, predicate: str) -> DataFrame:
     """
     up = predicate_edges(df, predicate)
     core = up
-    for _ in range(64):
+    while True:
         has_in = core.select(F.col("dst").alias("n")).distinct()
         has_out = core.select(F.col("src").alias("n")).distinct()
         trimmed = core.join(has_in, core["src"] == has_in["n"], "left_semi")
