@@ -11,6 +11,7 @@ from tripleslice.jobs import dumps, profiles
 WS = " \t\n\x0b\f\r"  # the white-space class of Java regular expressions
 IRI = f"<[^<>{WS}]*>"
 BLANK = f"_:[^{WS}]+"
+BLANK_OBJECT = f"_:[^{WS}#]*[^{WS}#.]"
 LITERAL = r'"(?:[^"\\]|\\.)*"(?:@[A-Za-z0-9-]+|\^\^<[^<>' + WS + r']*>)?'
 
 
@@ -33,7 +34,7 @@ def problems(s, p, o):
         out.append("bad_subject")
     if p is not None and not full(IRI, p):
         out.append("bad_predicate")
-    if o is not None and not full(f"{IRI}|{BLANK}|{LITERAL}", o):
+    if o is not None and not full(f"{IRI}|{BLANK_OBJECT}|{LITERAL}", o):
         out.append("bad_object")
     return out
 
