@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from tripleslice.llm import bpe, jobs, line_dedup, near_duplicates, quality, source_mix
 from tripleslice.llm.tables import counted, join_narrow, staged
 
+#: Similarity in a hundred from which documents count as near duplicates.
+ALIKE = 80
+
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -26,7 +29,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    found = near_duplicates.near_duplicates(docs)
+    found = near_duplicates.near_duplicates(docs, percent=ALIKE)
     copies, n_copies = counted(found.where(~F.col("kept")).select("doc_id").distinct(), "copies")
     return join_narrow(docs, copies, n_copies, "doc_id", "left_anti").select(*docs.columns)
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tripleslice.llm import bpe, jobs, license_scan, line_dedup, near_duplicates, quality, sharding, source_mix
 
 DOCS = "doc_id long, text string, lang string, source string, _row string"
@@ -44,11 +45,11 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def near_duplicate_groups(rows):
+def near_duplicate_groups(rows, percent=85):
     sets, root = {i: shingles(t) for i, t in rows}, {i: i for i, _ in rows}
     for a in sorted(sets):
         for b in sorted(sets):
-            if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) > 0:
+            if a < b and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) > 0:
                 low, high = sorted((root[a], root[b]))
                 root = {i: low if r == high else r for i, r in root.items()}
     return {i: (len(sets[i]), root[i]) for i in sets}
@@ -67,6 +68,20 @@ def test_near_duplicates_of_odd_rows(docs):
     assert all(r.kept for r in rows if r.doc_id is None)
 
 
+def test_near_duplicates_at_a_lower_threshold(spark):
+    # Made-up pairs: 80 of 100 shingles are shared, exactly the threshold; every fifth pair shares 79 of 101.
+    rows = []
+    for i in range(0, 1000, 2):
+        words = [f"p{i}w{k}" for k in range(94)]
+        shared = 83 if i % 10 == 0 else 84
+        rows += [(i, " ".join(words)), (i + 1, " ".join(words[:shared] + [w + "x" for w in words[shared:]]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, percent=80).collect()}
+    assert found == {i: i if i % 10 < 2 else i - i % 2 for i, _ in rows}
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    assert {r.doc_id for r in kept} == {i for i, _ in rows if i % 2 == 0 or i % 10 == 1}
+
+
 def without_shared_lines(rows):
     key = lambda line: lower(line.strip(" \t\n\r\x0b\x0c"))
     holders = defaultdict(set)
