@@ -168,6 +168,18 @@ def test_mix_meets_its_targets(spark, data_dir):
         assert after[s] / sum(after.values()) == pytest.approx(aim[s] / sum(aim.values()), abs=0.005)
 
 
+def test_rare_rows_do_not_shrink_the_mix(spark):
+    # Made-up texts: two large sources, and one short text that is the only one of its source and language.
+    rows = [(i, "word " * 200, "en", "a" if i % 5 else "b") for i in range(1000)] + [(1000, "mot", "fr", "rare")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = source_mix.mix_sources(docs, F.lit("x"))
+    report = {(r.attribute, r.value): r for r in source_mix.mix_report(mixed).collect()}
+    # Source b has 20 % of the tokens and a target of 24.8 %, so 80 % of all can stay.
+    assert report["all", None]["yield"] == pytest.approx(0.806, abs=0.01)
+    assert report["source", "rare"]["yield"] == 1 and report["source", "b"]["yield"] == pytest.approx(1, abs=0.01)
+    assert all(abs(r.deviation) <= 0.001 for r in report.values())
+
+
 def test_empty_tables(docs):
     empty = docs.limit(0)
     path = jobs.tokenizer_path()
