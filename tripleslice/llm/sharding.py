@@ -2,8 +2,8 @@
 
 Every shard owns many points of a ring; a document belongs to the shard of the next
 point clockwise.  No shard may hold more than its even share of the rows: what a full
-shard cannot take goes on clockwise, in ring order, to the next shard with room.  So
-counts differ by at most one, while most rows stay on the shard that the ring names and
+shard cannot take goes on to the next shard with room by shard number, not by place on
+the ring.  So counts differ by at most one, while most rows stay on the shard that the ring names and
 keep their place when a shard is added.
 
 The ring is cut into a fixed number of cells.  Rows are counted per cell first; the
@@ -37,8 +37,8 @@ def ring_cells(spark, shards: int) -> DataFrame:
 def _placement(loads: DataFrame, shards: int) -> DataFrame:
     """Where a shard's rows go: ``(home, from_rank, to_rank, shard, slot_base)``, from ``(home, load)``.
 
-    Rows ranked within the capacity stay.  The others are numbered clockwise over all
-    shards, as are the free slots, starting where no overflow is carried in; equal numbers meet.
+    Rows ranked within the capacity stay.  The others are numbered over all shards,
+    by shard number, as are the free slots, starting where no overflow is carried in; equal numbers meet.
     """
     whole, ring = Window.partitionBy(), Window.orderBy("home")
     total = F.sum("load").over(whole)
