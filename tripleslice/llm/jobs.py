@@ -11,19 +11,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, license_scan, line_dedup, near_duplicates, nearest, pivot_index, quality, sharding, source_mix
+from . import (bpe, centroid_clusters, fill_in_middle, license_scan, line_dedup, near_duplicates, nearest, pivot_index, quality,
+               sharding, source_mix, token_counts)
 
 SHARDS = 40
 GOOD_QUALITY = 0.3
+#: Tokens that fit into one training sequence.
+SEQUENCE_TOKENS = 4096
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer file, by default the byte-level BPE, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _sha256(text: str) -> Column:
@@ -83,3 +86,22 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return nearest.nearest_neighbours(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, and whether it is longer than a training sequence."""
+    counts = token_counts.count_tokens(table(spark, tables_dir, "documents"), tokenizer_path("piece_bpe_32k.model"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
+
+
+def middle_filling_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill-in-middle form of every document, with digests of the output and of the text restored from it."""
+    moved = fill_in_middle.fill_in_middle(table(spark, tables_dir, "documents"))
+    return moved.withColumns({"restored_sha256": F.sha2(fill_in_middle.restored("output", "form").cast("binary"), 256),
+                              "output_sha256": _sha256("output")}) \
+        .select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every vector, with the summed distances of its cluster and of all."""
+    return centroid_clusters.cluster_report(*centroid_clusters.cluster_vectors(table(spark, tables_dir, "embeddings")))
