@@ -30,7 +30,8 @@ COMMON = 1 << 17
 KEY_CHARS = 64
 #: Distinct pre-tokens that a task gathers before it passes them on.
 GATHERED = 1 << 18
-PRETOKEN = re.compile("[ ▁]*[^ ▁\n]+|[ ▁]+|\n")
+#: Letters, a digit or other signs, with the spaces before them; spaces before a break; any other white space.
+PRETOKEN = re.compile(r"[ ▁]*(?:[^\W\d_²]+|\d|(?:[^\w\s▁]|[_²\r])+)|[ ▁]+|\s")
 
 
 def load(model: bytes) -> sentencepiece.SentencePieceProcessor:
