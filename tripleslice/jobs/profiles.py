@@ -197,3 +197,18 @@ UNION ALL SELECT 'contextual_facts', count(*) FROM kg_triples
   WHERE (starts_with(subject, '<{V.ITEM}') AND (starts_with(object, '<{V.STATEMENT}') OR starts_with(object, '<{V.REFERENCE}')))
      OR ((starts_with(subject, '<{V.STATEMENT}') OR starts_with(subject, '<{V.REFERENCE}')) AND starts_with(object, '<'))
 """
+
+
+def class_property_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which properties the instances of each class have, and how many have several values."""
+    return pr.class_property_profile(triples(spark, tables_dir), V.FACT, V.INSTANCE_OF)
+
+
+CLASS_PROPERTY_PROFILE_SQL = f"""
+WITH t AS (SELECT DISTINCT subject AS s, predicate AS p, object AS o FROM kg_triples
+           WHERE subject IS NOT NULL AND object IS NOT NULL AND starts_with(predicate, '<{V.FACT}')),
+n AS (SELECT s, p, count(*) AS n FROM t GROUP BY s, p),
+c AS (SELECT s, o AS class, count(*) OVER (PARTITION BY o) AS instances FROM t WHERE p = '{V.INSTANCE_OF}')
+SELECT class, p AS property, instances, count(*) AS with_property, count(*) FILTER (n > 1) AS multi_valued, count(*) / instances AS coverage
+FROM c JOIN n USING (s) GROUP BY class, p, instances
+"""

@@ -9,7 +9,7 @@ partial aggregation and does not depend on delivery order or repeats.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..model import O, P, S, broadcast_limit
@@ -23,13 +23,16 @@ def complete_triples(df: DataFrame) -> DataFrame:
     return df.where(F.col(S).isNotNull() & F.col(P).isNotNull() & F.col(O).isNotNull()).select(S, P, O).distinct()
 
 
-def valid_changes(changes: DataFrame) -> DataFrame:
-    """Changes with three terms and an op of add/delete (any case, white space around it ignored), each change_id once."""
+def valid_changes(changes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Changes with three terms and an op of add/delete (any case, white space around it ignored), each change_id once.
+
+    ``keep`` names further columns to keep.
+    """
     return (
         changes.where(F.col(S).isNotNull() & F.col(P).isNotNull() & F.col(O).isNotNull())
         .withColumn("op", F.lower(F.trim("op", F.lit(" \t\n\r\x0b\x0c"))))
         .where(F.col("op").isin("add", "delete"))
-        .select("change_id", "changed_at", "op", S, P, O)
+        .select("change_id", "changed_at", "op", S, P, O, *keep)
         .dropDuplicates(["change_id"])
     )
 
@@ -75,6 +78,35 @@ def snapshot_diff(base: DataFrame, changes: DataFrame) -> DataFrame:
     return added.withColumn("change", F.lit("added")).unionByName(removed.withColumn("change", F.lit("removed")))
 
 
+def version_history(base: DataFrame, changes: DataFrame, version: str = "snapshot_date") -> DataFrame:
+    """From which dump version to which every triple was present: ``(subject, predicate, object, valid_from, valid_to)``.
+
+    ``version`` is the column with the date of the first version that includes a change.  A version is
+    the base merged with all changes up to its date, so a change that arrives in a later version
+    never overrides one that was made after it.  ``valid_from`` is null for triples of the base and
+    ``valid_to`` null for triples still present; a triple that leaves and returns has several rows.
+
+    A triple has at most one row per version in the window below, and triples that no change
+    names are not part of it.
+    """
+    newest = F.max(F.struct("changed_at", "change_id", "op")).alias("newest")
+    steps = valid_changes(changes, keep=(version,)).groupBy(*KEY, version).agg(newest)
+    steps, _, size = materialize(steps, "version-steps")
+    changed = steps.select(*KEY).distinct()
+    changed = F.broadcast(changed) if size <= broadcast_limit(base.sparkSession) else changed
+    state = complete_triples(base)
+    lasting = state.join(changed, KEY, "left_anti").select(*KEY, F.lit(None).cast("date").alias("valid_from"),
+                                                           F.lit(None).cast("date").alias("valid_to"))
+    held = state.join(changed, KEY, "left_semi").select(*KEY, F.lit(None).cast("date").alias("at"), F.lit(True).alias("present"))
+
+    in_order = Window.partitionBy(*KEY).orderBy("at")
+    so_far = F.max("newest").over(Window.partitionBy(*KEY).orderBy(version))
+    states = held.unionByName(steps.select(*KEY, F.col(version).alias("at"), (so_far["op"] == "add").alias("present")))
+    turns = states.withColumn("before", F.coalesce(F.lag("present").over(in_order), F.lit(False))) \
+        .where(F.col("present") != F.col("before")).withColumn("valid_to", F.lead("at").over(in_order))
+    return lasting.unionByName(turns.where("present").select(*KEY, F.col("at").alias("valid_from"), "valid_to"))
+
+
 def utc_day(ts) -> F.Column:
     """UTC calendar date of a timestamp, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))

@@ -168,3 +168,19 @@ def layer_sizes(df: DataFrame, internal_prefix: str, item_prefix: str, fact_pref
     row = df.agg(*sums)
     pairs = F.array(*[F.struct(F.lit(name).alias("layer"), F.col(name).cast("long").alias("triples")) for name in layers])
     return row.select(F.inline(pairs))
+
+
+def class_property_profile(df: DataFrame, fact_prefix: str, instance_predicate: str) -> DataFrame:
+    """``(class, property, instances, with_property, multi_valued, coverage)`` for the direct facts of each class's instances.
+
+    Repeated rows and rows with a null term don't count.  Values are counted per subject before
+    subjects meet their classes, so a popular class is summed up from partial counts.
+    """
+    facts = df.where(F.col(P).startswith(iri_prefix(fact_prefix)) & F.col(S).isNotNull() & F.col(O).isNotNull()).select(S, P, O).distinct()
+    values = facts.groupBy(S, F.col(P).alias("property")).agg(F.count(O).alias("values"))
+    classes = facts.where(F.col(P) == instance_predicate).select(S, F.col(O).alias("class"))
+    instances = classes.groupBy("class").agg(F.count(S).alias("instances"))
+    found = classes.join(values, S).groupBy("class", "property").agg(
+        F.count(S).alias("with_property"), F.count_if(F.col("values") > 1).alias("multi_valued"))
+    return found.join(instances, "class").select("class", "property", "instances", "with_property", "multi_valued",
+                                                 (F.col("with_property") / F.col("instances")).alias("coverage"))
