@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ..model import work_root
 from ..operators import changes as ch
 from ..operators import joins
 from ..plans import frontier as fr
 from ..plans import hierarchy as H
+from ..state import state_folder
 from ..tables import write_version
 from . import table, triples
 from . import vocabulary as V
@@ -20,14 +18,9 @@ def _merged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ch.apply_changes(triples(spark, tables_dir), table(spark, tables_dir, "triple_changes"))
 
 
-def _versions_root(spark: SparkSession, tables_dir: str, name: str) -> str:
-    key = hashlib.sha1(tables_dir.encode()).hexdigest()[:16]
-    return f"{work_root(spark).rstrip('/')}/tables/{name}-{key}"
-
-
 def apply_triple_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dump with the change feed merged, written as a new version of the merged table."""
-    return write_version(_merged(spark, tables_dir), _versions_root(spark, tables_dir, "merged-dump"))
+    return write_version(_merged(spark, tables_dir), state_folder(spark, "merged-dump", tables_dir))
 
 
 _VALID_CHANGES_SQL = """
@@ -85,7 +78,7 @@ def refresh_class_subset_after_changes(spark: SparkSession, tables_dir: str) ->
     merged = fr.checkpoint(_merged(spark, tables_dir))
     items = fr.checkpoint(H.class_instances(merged, V.SUBCLASS_OF, V.INSTANCE_OF, [V.PLACE_CLASS]))
     subset = joins.triples_about(merged, items)
-    return write_version(subset, _versions_root(spark, tables_dir, "place-subset"))
+    return write_version(subset, state_folder(spark, "place-subset", tables_dir))
 
 
 REFRESH_CLASS_SUBSET_AFTER_CHANGES_SQL = "WITH RECURSIVE " + _VALID_CHANGES_SQL + f""",

@@ -6,18 +6,17 @@ ends on cycles) and states the same result for an independent engine.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.terms import RDFS_LABEL
-from ..model import ENTITY, entity_set_from_table, fresh_path, work_root
+from ..model import ENTITY, entity_set_from_table, fresh_path
 from ..operators import joins
 from ..plans import frontier as fr
 from ..plans import hierarchy as H
 from ..sources.readers import read_triples
 from ..sources.writers import write_entities, write_triples
+from ..state import file_versions, state_folder
 from . import table, triples
 from . import vocabulary as V
 
@@ -219,11 +218,11 @@ WHERE predicate = '{RDFS_LABEL}' AND ends_with(object, '"@en') AND subject IN (S
 
 
 def resume_subclass_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """:func:`transitive_subclasses` as a restartable job that saves each round under the work root."""
+    """:func:`transitive_subclasses` as a job that a later session can resume; a changed dump starts it anew."""
     from ..plans.resumable import resumable_subclasses
 
-    key = hashlib.sha1(f"{tables_dir}|{V.SUBCLASS_OF}|{V.PLACE_CLASS}".encode()).hexdigest()[:16]
-    state = f"{work_root(spark).rstrip('/')}/resumable-closure/{key}"
+    dump = file_versions(spark, f"{tables_dir.rstrip('/')}/kg_triples.parquet")
+    state = state_folder(spark, "subclass-closure", dump, V.SUBCLASS_OF, V.PLACE_CLASS)
     return resumable_subclasses(triples(spark, tables_dir), V.SUBCLASS_OF, V.PLACE_CLASS, state)
 
 

@@ -1,26 +1,24 @@
 """Streaming jobs over a table folder: each reads a table as a file stream and runs until caught up.
 
-State (checkpoints, sinks) lives under the work root in a folder derived from
-the table folder, so a second run with the same inputs resumes from the saved
-offsets instead of starting over.
+State (checkpoints, sinks) lives in a folder that outlives the session and is named after
+the table, so a later session resumes from the saved offsets instead of starting over.
+Files added to a table's folder are new input; a table that is one file is a new stream
+once that file is replaced.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ..model import work_root
+from ..state import file_versions, is_single_file, state_folder
 from ..streaming import jobs as sj
 from . import table, triples
 from .changes import APPLY_TRIPLE_CHANGES_SQL
 
 
-
-def _root(spark: SparkSession, tables_dir: str, name: str) -> str:
-    key = hashlib.sha1(tables_dir.encode()).hexdigest()[:16]
-    return f"{work_root(spark).rstrip('/')}/streams/{name}-{key}"
+def _root(spark: SparkSession, tables_dir: str, job: str, name: str) -> str:
+    source = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    return state_folder(spark, job, source, file_versions(spark, source) if is_single_file(spark, source) else None)
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
@@ -33,7 +31,7 @@ def _stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: in
 
 def streaming_ntriples_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelling triples of the ``nt_lines`` stream, each line exactly once across restarts."""
-    root = _root(spark, tables_dir, "label-lines")
+    root = _root(spark, tables_dir, "label-lines", "nt_lines")
     q = sj.label_line_stream(_stream(spark, tables_dir, "nt_lines"), f"{root}/sink", f"{root}/quarantine",
                              f"{root}/checkpoint")
     q.awaitTermination()
@@ -42,7 +40,7 @@ def streaming_ntriples_filter(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def streaming_apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dump kept current by logging the winning changes of the ``triple_changes`` stream."""
-    root = _root(spark, tables_dir, "live-dump")
+    root = _root(spark, tables_dir, "live-dump", "triple_changes")
     state = f"{root}/state"
     q = sj.live_dump_stream(_stream(spark, tables_dir, "triple_changes"), state, f"{root}/checkpoint")
     q.awaitTermination()
@@ -51,7 +49,7 @@ def streaming_apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_change_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly distinct valid changes per op, computed on the ``triple_changes`` stream."""
-    root = _root(spark, tables_dir, "hourly-changes")
+    root = _root(spark, tables_dir, "hourly-changes", "triple_changes")
     q = sj.hourly_counts_stream(_stream(spark, tables_dir, "triple_changes"), f"{root}/sink", f"{root}/checkpoint")
     q.awaitTermination()
     return sj.hourly_counts(spark, f"{root}/sink")
