@@ -4,6 +4,7 @@ import os
 
 import pytest
 from helpers import bag, triples_df
+from pyspark.sql import functions as F
 
 from tripleslice.operators.filters import keep_languages
 from tripleslice.sources import readers as rd
@@ -130,3 +131,35 @@ def test_refuses_its_input_however_the_path_is_written(spark, tmp_out):
         with pytest.raises(ValueError, match="refusing"):
             wr.write_triples(src, path, format="tsv", mode="overwrite")
     assert src.count() == 1
+
+
+def test_every_term_reads_back_from_tsv(spark, tmp_out):
+    # terms made up for the test: raw tabs and breaks beside the backslash escapes that look like them
+    terms = ["a\tb", "a\\tb", "a\nb\r\n", "a\\nb", "\\", "\x1b", "\x1bt", "\x1b\t", "\t", "\x1be\x1b", '"q\\"\t"@en']
+    df = triples_df(spark, [(t, None, t) for t in terms])
+    wr.write_triples(df, f"{tmp_out}/d.tsv")
+    assert bag(rd.read_triples(spark, f"{tmp_out}/d.tsv")) == bag(df)
+
+
+@pytest.mark.parametrize("name", ["d.nt", "d.tsv", "d"])
+def test_outputs_are_replaced_once_complete(spark, tmp_out, name):
+    path = f"{tmp_out}/{name}"
+    first, second = (triples_df(spark, [(f"<x:{i}>", "<x:p>", "<x:b>")]) for i in "ab")
+    read = lambda: bag(rd.read_triples(spark, path, format=rd.output_format(path)))
+    wr.write_triples(first, path)
+    failing = second.withColumn("object", F.raise_error(F.lit("made up for the test")).cast("string"))
+    with pytest.raises(Exception, match="made up"):
+        wr.write_triples(failing, path)
+    assert read() == bag(first) and os.listdir(tmp_out) == [name]
+    with pytest.raises(FileExistsError):
+        wr.write_triples(second, path, mode="errorifexists")
+    wr.write_triples(second, path)
+    assert read() == bag(second)
+    kept = [n for n in os.listdir(tmp_out) if n != name]
+    assert len(kept) == 1 and kept[0].startswith(f"_{name}.old-")
+
+
+def test_malformed_lines_are_set_aside(spark, tmp_out):
+    lines_df(spark, GOOD + SKIPPED + MALFORMED).select("line").write.option("compression", "gzip").text(f"{tmp_out}/d.nt.gz")
+    assert rd.read_triples(spark, f"{tmp_out}/d.nt.gz", aside=f"{tmp_out}/aside").count() == len(GOOD)
+    assert sorted(r.value for r in spark.read.text(f"{tmp_out}/aside").collect()) == sorted(MALFORMED)

@@ -1,7 +1,7 @@
-"""Run program files: ``python -m tripleslice [--replace] program.txt [more.txt ...]``.
+"""Run program files: ``python -m tripleslice [--keep] program.txt [more.txt ...]``.
 
-``--replace`` lets a program replace an existing output folder; without it an
-existing output folder is refused.
+A program replaces an existing output folder once its own output is complete; with ``--keep`` it
+refuses to.
 """
 
 from __future__ import annotations
@@ -14,13 +14,12 @@ from .plans.programs import run_program_files
 
 
 def main(argv: list[str]) -> int:
-    replace = "--replace" in argv
-    files = [a for a in argv if a != "--replace"]
+    files = [a for a in argv if a != "--keep"]
     if not files:
-        print("usage: python -m tripleslice [--replace] PROGRAM_FILE [PROGRAM_FILE ...]", file=sys.stderr)
+        print("usage: python -m tripleslice [--keep] PROGRAM_FILE [PROGRAM_FILE ...]", file=sys.stderr)
         return 2
     spark = SparkSession.builder.appName("tripleslice").getOrCreate()
-    report = run_program_files(spark, files, replace=replace)
+    report = run_program_files(spark, files, replace="--keep" not in argv)
     report.show(truncate=False)
     failed = report.where("status <> 'ok'").count()
     spark.stop()

@@ -18,6 +18,8 @@ from ..model import O, P, S, TRIPLES
 
 FORMATS = ("nt", "csv", "tsv")
 _COMPRESSION = (".gz", ".bz2")
+#: How a TSV field holds characters that would end it.  The escape character itself comes first.
+TSV_ESCAPES = {"\x1b": "\x1be", "\t": "\x1bt", "\n": "\x1bn", "\r": "\x1br"}
 
 
 def format_from_path(path: str) -> str:
@@ -112,9 +114,15 @@ def line_report(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return classify_lines(lines, line_col).groupBy("kind").agg(F.count(F.lit(1)).alias("lines"))
 
 
-def read_ntriples(spark: SparkSession, path: str, on_malformed: str = "drop") -> DataFrame:
-    """Scan an N-Triples dump (plain or compressed) into the triple table."""
-    return parse_ntriples(spark.read.text(path).withColumnRenamed("value", "line"), on_malformed=on_malformed)
+def read_ntriples(spark: SparkSession, path: str, on_malformed: str = "drop", aside: str | None = None) -> DataFrame:
+    """Scan an N-Triples dump (plain or compressed) into the triple table.
+
+    ``aside`` is a new folder that receives the malformed lines as text, in a scan of its own.
+    """
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    if aside:
+        malformed_lines(lines).write.text(aside)
+    return parse_ntriples(lines, on_malformed=on_malformed)
 
 
 def read_csv_triples(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
@@ -150,24 +158,33 @@ def read_tsv_triples(spark: SparkSession, path: str) -> DataFrame:
     """Scan a headerless tab-separated dump: no quoting, empty fields are nulls.
 
     Each line is split at its first two tabs; quotes and backslashes carry no
-    special meaning, so terms come back exactly as written.
+    special meaning, so terms come back exactly as written.  Tabs and line breaks that the
+    TSV writer escaped come back too.
     """
     line = F.col("value")
     parts = F.split(line, "\t", 3)
 
     def field(i: int):
         v = F.get(parts, i)
+        for raw, escaped in reversed(TSV_ESCAPES.items()):
+            v = F.replace(v, F.lit(escaped), F.lit(raw))
         return F.when(v != "", v)
 
     return spark.read.text(path).select(field(0).alias(S), field(1).alias(P), field(2).alias(O))
 
 
 def read_triples(spark: SparkSession, path: str, format: str | None = None, on_malformed: str = "drop",
-                 multiline: bool = True) -> DataFrame:
-    """Read a triple dump; the format defaults from the path's extension (nt, csv or tsv)."""
+                 multiline: bool = True, aside: str | None = None) -> DataFrame:
+    """Read a triple dump; the format defaults from the path's extension (nt, csv or tsv).
+
+    ``format="parquet"`` reads a dump that was staged as a Parquet table.  ``aside`` is where an N-Triples
+    dump's malformed lines go.
+    """
     fmt = format or format_from_path(path)
+    if fmt == "parquet":
+        return spark.read.parquet(path).select(S, P, O)
     if fmt == "nt":
-        return read_ntriples(spark, path, on_malformed)
+        return read_ntriples(spark, path, on_malformed, aside)
     if fmt == "csv":
         return read_csv_triples(spark, path, multiline=multiline)
     if fmt == "tsv":

@@ -1,14 +1,17 @@
 """Writers: triple tables and entity sets to folders of headerless part files.
 
-Every writer refuses an existing target folder unless the caller passes
-``mode="overwrite"`` to replace it, and always refuses a target that the plan
-itself reads (overwriting it would delete the input before it is read).
+Every writer writes a new folder beside its target and moves it into place once it is
+complete, so a write that fails leaves an earlier output whole.  The earlier output is not
+deleted: it stays beside the new one as ``_<name>.old-<id>``, which Spark's readers skip.
+``mode="errorifexists"`` refuses an existing target instead.  A target that the plan itself
+reads is always refused.
 
 * N-Triples: ``subject predicate object .``; raw line feeds and carriage returns
   inside a term are written as the escapes ``\\n`` and ``\\r``; rows with a null
   term cannot be written and are refused.
-* TSV: three tab-separated fields, a null is an empty field; raw tabs and line
-  breaks inside a term are written as ``\\t``, ``\\n`` and ``\\r``.
+* TSV: three tab-separated fields, a null is an empty field; a raw tab or line break
+  inside a term becomes an escape character (U+001B) and a letter, which the TSV reader undoes.
+  Backslashes mean nothing, so all other terms stand in the file as they are.
 * CSV: RFC 4180 quoting (fields holding a comma, quote, line break or edge
   white space are quoted, inner quotes doubled); a null is an empty unquoted field
   and an empty string a quoted empty field.
@@ -17,13 +20,15 @@ itself reads (overwriting it would delete the input before it is read).
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..model import ENTITY, O, P, S
-from .readers import output_format
+from .readers import TSV_ESCAPES, output_format
 
 log = logging.getLogger(__name__)
 
@@ -47,10 +52,44 @@ def refuse_input_target(df: DataFrame, path: str) -> None:
     """Raise when ``path`` is, contains or lies inside a file that ``df`` reads."""
     spark = df.sparkSession
     target = _location(spark, path)
-    for f in df.inputFiles():
-        src = _location(spark, f, encoded=True)
-        if src == target or src.startswith(target + "/") or target.startswith(src + "/"):
-            raise ValueError(f"refusing to overwrite {path!r}: the plan reads {f!r}")
+    name = target.rsplit("/", 1)[-1]
+    files = df.inputFiles()
+    # Folders are compared once each, and files only where the target may be that file.
+    places = {f.rsplit("/", 1)[0] for f in files} | {f for f in files if unquote(f.rsplit("/", 1)[-1]) == name}
+    for place in places:
+        if f"{_location(spark, place, encoded=True)}/".startswith(f"{target}/"):
+            raise ValueError(f"refusing to overwrite {path!r}: the plan reads {place!r}")
+
+
+def put_in_place(spark: SparkSession, path: str, mode: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a new folder and give it the name ``path`` once it is complete.
+
+    An earlier output keeps its rows under another name, and gets its own back if the new one can't take it.
+    """
+    if mode not in ("overwrite", "errorifexists"):
+        raise ValueError(f"unknown mode {mode!r}: expected 'overwrite' or 'errorifexists'")
+    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    target = Path(path)
+    system = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    target = system.makeQualified(target)
+    if mode == "errorifexists" and system.exists(target):
+        raise FileExistsError(f"{path} exists already")
+    beside = lambda what: Path(target.getParent(), f"_{target.getName()}.{what}-{uuid.uuid4().hex[:12]}")
+    new, old = beside("new"), beside("old")
+    try:
+        write(new.toString())
+    except BaseException:
+        system.delete(new, True)
+        raise
+    replaces = system.exists(target)
+    if replaces and not system.rename(target, old):
+        raise OSError(f"cannot move {path} aside; the new output is in {new}")
+    if not system.rename(new, target):
+        if replaces:
+            system.rename(old, target)
+        raise OSError(f"cannot give {new} the name {path}")
+    if replaces:
+        log.info("replaced %s; the earlier output is in %s", path, old)
 
 
 def _escape_line_breaks(c: Column) -> Column:
@@ -69,13 +108,15 @@ def tsv_lines(df: DataFrame, columns: Sequence[str] = (S, P, O)) -> DataFrame:
     """One tab-separated line per row (``line`` column); nulls become empty fields."""
 
     def field(c: str) -> Column:
-        v = F.replace(F.col(c).cast("string"), F.lit("\t"), F.lit("\\t"))
-        return F.coalesce(_escape_line_breaks(v), F.lit(""))
+        v = F.col(c).cast("string")
+        for raw, escaped in TSV_ESCAPES.items():
+            v = F.replace(v, F.lit(raw), F.lit(escaped))
+        return F.coalesce(v, F.lit(""))
 
     return df.select(F.concat_ws("\t", *map(field, columns)).alias("line"))
 
 
-def write_ntriples(df: DataFrame, path: str, mode: str = "errorifexists", compression: str | None = None) -> int:
+def write_ntriples(df: DataFrame, path: str, mode: str = "overwrite", compression: str | None = None) -> int:
     """Write an N-Triples folder and return the number of rows refused for a null term.
 
     The refused rows are counted while the folder is written, in the same job.
@@ -84,10 +125,7 @@ def write_ntriples(df: DataFrame, path: str, mode: str = "errorifexists", compre
     obs = Observation()
     null_term = F.col(S).isNull() | F.col(P).isNull() | F.col(O).isNull()
     counted = df.observe(obs, F.sum(F.when(null_term, 1).otherwise(0)).alias("refused"))
-    writer = ntriples_lines(counted).write.mode(mode)
-    if compression:
-        writer = writer.option("compression", compression)
-    writer.text(path)
+    put_in_place(df.sparkSession, path, mode, lambda place: ntriples_lines(counted).write.text(place, compression=compression))
     refused = int(obs.get.get("refused") or 0)
     if refused:
         log.warning("refused %d rows with a null term while writing %s", refused, path)
@@ -99,21 +137,18 @@ def refused_rows(df: DataFrame) -> DataFrame:
     return df.where(F.col(S).isNull() | F.col(P).isNull() | F.col(O).isNull())
 
 
-def write_tsv_triples(df: DataFrame, path: str, mode: str = "errorifexists", compression: str | None = None,
+def write_tsv_triples(df: DataFrame, path: str, mode: str = "overwrite", compression: str | None = None,
                       columns: Sequence[str] = (S, P, O)):
     refuse_input_target(df, path)
-    writer = tsv_lines(df, columns).write.mode(mode)
-    if compression:
-        writer = writer.option("compression", compression)
-    writer.text(path)
+    put_in_place(df.sparkSession, path, mode, lambda place: tsv_lines(df, columns).write.text(place, compression=compression))
 
 
-def write_csv_triples(df: DataFrame, path: str, mode: str = "errorifexists", compression: str | None = None,
+def write_csv_triples(df: DataFrame, path: str, mode: str = "overwrite", compression: str | None = None,
                       columns: Sequence[str] = (S, P, O)):
     refuse_input_target(df, path)
     writer = (
         df.select(*columns)
-        .write.mode(mode)
+        .write
         .option("header", "false")
         .option("sep", ",")
         .option("quote", '"')
@@ -125,12 +160,10 @@ def write_csv_triples(df: DataFrame, path: str, mode: str = "errorifexists", com
         .option("lineSep", "\n")
         .option("maxRecordsPerFile", CSV_FILE_ROWS)
     )
-    if compression:
-        writer = writer.option("compression", compression)
-    writer.csv(path)
+    put_in_place(df.sparkSession, path, mode, lambda place: writer.csv(place, compression=compression))
 
 
-def write_triples(df: DataFrame, path: str, format: str | None = None, mode: str = "errorifexists",
+def write_triples(df: DataFrame, path: str, format: str | None = None, mode: str = "overwrite",
                   compression: str | None = None) -> str:
     """Write triples in the format named by the path (``.nt``, ``.tsv``, anything else CSV).
 
@@ -148,8 +181,30 @@ def write_triples(df: DataFrame, path: str, format: str | None = None, mode: str
     return fmt
 
 
-def write_entities(df: DataFrame, path: str, mode: str = "errorifexists", column: str | None = None) -> None:
+def write_entities(df: DataFrame, path: str, mode: str = "overwrite", column: str | None = None) -> None:
     """Write an entity set, one term per line, with no quoting and no trailing dot."""
     refuse_input_target(df, path)
     c = column or (ENTITY if ENTITY in df.columns else df.columns[0])
-    df.select(_escape_line_breaks(F.col(c)).alias("value")).where(F.col("value").isNotNull()).write.mode(mode).text(path)
+    lines = df.select(_escape_line_breaks(F.col(c)).alias("value")).where(F.col("value").isNotNull())
+    put_in_place(df.sparkSession, path, mode, lines.write.text)
+
+
+def write_subset(dump: DataFrame, cut: Callable[[DataFrame], DataFrame], path: str, mode: str = "overwrite") -> int:
+    """Write what ``cut`` makes of a dump to the folder ``path`` and return the number of rows.
+
+    Triples are written in the format that the path names, entity sets one term per line, and other
+    rows with all their columns, tab-separated where the format is not CSV.
+    """
+    # Some cuts read saved tables instead of the dump, so the dump itself is compared with the output.
+    refuse_input_target(dump, path)
+    seen, rows = Observation(), cut(dump)
+    columns = rows.columns
+    rows = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
+    if columns == [S, P, O]:
+        write_triples(rows, path, mode=mode)
+    elif columns == [ENTITY]:
+        write_entities(rows, path, mode=mode)
+    else:
+        write = write_csv_triples if output_format(path) == "csv" else write_tsv_triples
+        write(rows, path, mode=mode, columns=columns)
+    return int(seen.get["rows"])
