@@ -1,7 +1,9 @@
 """Document operators against plain-Python versions, on small made-up rows and the small tables."""
 
+import json
 import os
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -192,3 +194,43 @@ def test_empty_tables(docs):
 def test_mix_keeps_odd_rows(docs):
     mixed = source_mix.mix_sources(docs, source_mix.layout_topic(F.col("text"))).collect()
     assert len(mixed) == len(ROWS) and all(0 <= r.mix_probability <= 1 for r in mixed)
+
+
+def test_columns_of_the_caller_come_back(spark):
+    # Made-up columns with the names that operators use inside, and with names that they return.
+    inside = ["_id", "_key", "_at", "_cell", "_rank", "_source", "_tokens", "_places", "_home", "_rate", "row", "at", "cell", "home", "rank",
+              "before", "places", "text_key", "tokens", "topic", "draw", "rate", "kept", "a.b"]
+    rows = [(i, f"{LINE}\nown {i}", "en", "s", *[f"{n}{i}" for n in inside], -1, -1, -1) for i in range(6)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *inside, "shard", "N_Lines", "mix_tokens"])
+    for found in (line_dedup.drop_repeated_lines(docs), sharding.assign_shards(docs, 2), source_mix.mix_sources(docs, F.lit("x"))):
+        assert len({c.lower() for c in found.columns}) == len(found.columns)
+        for r in found.collect():
+            assert all(r[n] == f"{n}{r.doc_id}" for n in inside)
+    assert {r.n_lines for r in line_dedup.drop_repeated_lines(docs).collect()} == {2}
+    assert {r.shard for r in sharding.assign_shards(docs, 2).collect()} == {0, 1}
+
+
+def test_many_repeated_lines_take_time_in_proportion(spark):
+    # Made-up texts of 100,000 repeated lines each: comparing every line with every place would take minutes.
+    text = "\n".join(f"{LINE} {i % 1000}" for i in range(100_000))
+    docs = spark.createDataFrame([(i, text) for i in range(5)], "doc_id long, text string")
+    start = time.monotonic()
+    found = {r.doc_id: (r.n_lines, r.n_dropped, r.text) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert found == {i: (100_000, 100_000, "") if i < 4 else (100_000, 0, text) for i in range(5)}
+    assert time.monotonic() - start < 60
+
+
+def test_tokenizers_with_one_file_name_are_kept_apart(spark, tmp_path):
+    path = jobs.tokenizer_path()
+    spec = json.loads(open(path, encoding="utf-8").read())
+    spec["model"]["merges"] = []  # the second tokenizer knows single bytes only
+    (tmp_path / os.path.basename(path)).write_text(json.dumps(spec))
+    docs = spark.createDataFrame([(1, "several words")], "doc_id long, text string")
+    sizes = [len(bpe.encode(docs, str(p)).first().ids) // 4 for p in (path, tmp_path / os.path.basename(path))]
+    assert sizes == [len(Tokenizer.from_file(path).encode("several words").ids), len("several words")]
+
+
+def test_a_text_without_copies_stays_beside_one_with_copies(spark):
+    docs = spark.createDataFrame([(3, PROSE), (20, PROSE), (20, "a text of its own, made up for the test"), (21, PROSE)], "doc_id long, text string")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in kept) == [3, 20, 20]

@@ -12,16 +12,16 @@ network twice, which costs far more than encoding a word again.
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark import SparkFiles
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,9 +84,8 @@ def word_starts(points: np.ndarray, heads: np.ndarray) -> np.ndarray:
 class Vocabulary:
     """A byte-level BPE tokenizer file: its merges, special tokens, and the bytes of every piece."""
 
-    def __init__(self, path: str) -> None:
-        with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
+    def __init__(self, file: bytes) -> None:
+        spec = json.loads(file)
         model, self.special = spec["model"], {t["content"]: t["id"] for t in spec["added_tokens"]}
         # Printable bytes stand for themselves in pieces; the others are shifted beyond 255, in order.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -124,9 +123,15 @@ class Vocabulary:
         return self.bytes[ragged(self.starts[ids], self.sizes[ids])].tobytes().decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
-def _vocabulary(name: str) -> Vocabulary:
-    return Vocabulary(SparkFiles.get(name))
+#: Vocabularies that a worker has built, by the digest of their file.
+_BUILT: dict[str, Vocabulary] = {}
+
+
+def _vocabulary(shipped: tuple[str, Broadcast]) -> Vocabulary:
+    digest, file = shipped
+    if digest not in _BUILT:
+        _BUILT[digest] = Vocabulary(file.value)
+    return _BUILT[digest]
 
 
 def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -170,8 +175,8 @@ def encode_texts(texts: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
     return flat[places], np.diff(before[np.concatenate([[0], np.cumsum(counts)])])
 
 
-def _encode(name: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    vocabulary = _vocabulary(name)
+def _encode(shipped: tuple[str, Broadcast], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    vocabulary = _vocabulary(shipped)
     for batch in batches:
         _, ends = H.text_bytes(batch.column(1))
         for first, last in H.pieces(ends, BLOCK_BYTES):
@@ -182,20 +187,19 @@ def _encode(name: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             yield pa.RecordBatch.from_arrays([part.column(0), packed], ["doc_id", "ids"])
 
 
-def _decode(name: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    vocabulary = _vocabulary(name)
+def _decode(shipped: tuple[str, Broadcast], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    vocabulary = _vocabulary(shipped)
     for batch in batches:
         texts = [vocabulary.decode(np.frombuffer(i.as_buffer(), dtype=np.uint32) if i.is_valid else np.zeros(0, np.uint32))
                  for i in batch.column(1)]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
 
-def _shipped(df: DataFrame, tokenizer: str) -> str:
-    """Send the tokenizer file to every executor; return its name there."""
-    context, name = df.sparkSession.sparkContext, os.path.basename(tokenizer)
-    if not any(f.endswith(f"/{name}") for f in context.listFiles):
-        context.addFile(tokenizer)
-    return name
+def _shipped(df: DataFrame, tokenizer: str) -> tuple[str, Broadcast]:
+    """The digest of a tokenizer file, and the file sent to every executor."""
+    with open(tokenizer, "rb") as file:
+        content = file.read()
+    return sha256(content).hexdigest(), df.sparkSession.sparkContext.broadcast(content)
 
 
 def encode(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -204,20 +208,20 @@ def encode(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str =
     ``tokenizer`` is the path of a byte-level BPE file.  Special tokens written out in a text
     become their ids; none are added.  A null or empty text has no ids.
     """
-    name = _shipped(docs, tokenizer)
-    return _source(docs, doc_id, text).mapInArrow(lambda batches: _encode(name, batches), "doc_id bigint, ids binary")
+    shipped = _shipped(docs, tokenizer)
+    return _source(docs, doc_id, text).mapInArrow(lambda batches: _encode(shipped, batches), "doc_id bigint, ids binary")
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """``(doc_id, ids, text)`` for rows of ``(doc_id, ids)`` as :func:`encode` returns them."""
-    name = _shipped(encoded, tokenizer)
-    return encoded.select("doc_id", "ids").mapInArrow(lambda batches: _decode(name, batches), _DECODED)
+    shipped = _shipped(encoded, tokenizer)
+    return encoded.select("doc_id", "ids").mapInArrow(lambda batches: _decode(shipped, batches), _DECODED)
 
 
 def round_trip(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """:func:`encode` followed by :func:`decode`, in one pass through the Python workers."""
-    name = _shipped(docs, tokenizer)
-    return _source(docs, doc_id, text).mapInArrow(lambda batches: _decode(name, _encode(name, batches)), _DECODED)
+    shipped = _shipped(docs, tokenizer)
+    return _source(docs, doc_id, text).mapInArrow(lambda batches: _decode(shipped, _encode(shipped, batches)), _DECODED)
 
 
 def _source(docs: DataFrame, doc_id: str, text: str) -> DataFrame:

@@ -15,8 +15,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from .tables import counted, join_narrow, staged
+from .tables import counted, join_narrow, packed, staged, unpacked
 
 MIN_CHARS = 40
 MIN_DOCS = 5
@@ -83,13 +84,23 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     return _merged([run for level in levels for run in level]).where(F.col("n_docs") >= MIN_DOCS)
 
 
+@F.arrow_udf(StringType())
+def _without_lines(texts: pa.Array, places: pa.Array) -> pa.Array:
+    """Each text without the lines at the given places; null where there are none to drop."""
+    kept = []
+    for text, drop in zip(texts, places):
+        gone = set(drop.values.to_pylist()) if drop.is_valid else None
+        kept.append(None if gone is None else "\n".join([line for i, line in enumerate(text.as_py().split("\n")) if i not in gone]))
+    return pa.array(kept, pa.string())
+
+
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The input rows with repeated lines taken out of ``text``, plus ``n_lines`` (before) and ``n_dropped``.
 
     A line is repeated when its key has at least 40 code points and at least five
     documents hold it; the document with the largest id keeps all its copies.  A null text
     is one empty line.  Rows that share an id count as one document; rows without an id
-    are not counted and keep their lines.
+    are not counted and keep their lines.  A column named ``n_lines`` or ``n_dropped`` is replaced.
     """
     source = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_key"),
                          F.col(text).alias("text")).where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
@@ -97,14 +108,11 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     repeated, n_repeated = counted(repeated_lines(lines.select("doc_id", *KEY)), "repeated-lines")
     drops, n_drops = counted(
         join_narrow(lines, repeated, n_repeated, KEY).where(F.col("doc_id") != F.col("keeper"))
-        .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-        .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("_places")), "line-drops")
-    named = docs.withColumns({"_id": F.col(doc_id).cast("bigint"), "_key": F.xxhash64(text)})
-    joined = join_narrow(named, drops, n_drops, ["_id", "_key"], "left", row_bytes=64)
-    split = F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)
-    kept = F.array_join(F.filter(split, lambda line, i: ~F.array_contains("_places", i)), "\n")
-    return joined.withColumns({
-        "n_lines": F.size(split).cast("bigint"),
-        "n_dropped": F.coalesce(F.size("_places"), F.lit(0)).cast("bigint"),
-        text: F.when(F.col("_places").isNull(), F.col(text)).otherwise(kept),
-    }).select(*docs.columns, "n_lines", "n_dropped")
+        .groupBy("doc_id", "text_key").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places")), "line-drops")
+    rows = docs.select(packed(docs), F.col(doc_id).cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
+    joined = join_narrow(rows, drops, n_drops, ["doc_id", "text_key"], "left", row_bytes=64)
+    kept = F.coalesce(_without_lines(F.when(F.col("places").isNotNull(), F.col("text")), "places"), F.col("text"))
+    breaks = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit("")))
+    n_dropped = F.coalesce(F.size("places"), F.lit(0)).cast("bigint")
+    return joined.select(*unpacked(docs, **{text: kept, "n_lines": F.coalesce(breaks + 1, F.lit(1)).cast("bigint"), "n_dropped": n_dropped})) \
+        .select(*[f"`{c}`" for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")], "n_lines", "n_dropped")

@@ -152,8 +152,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     Documents are linked from a similarity of ``percent`` in a hundred (50 to 100).
     ``component_id`` is the smallest id reachable over links; ``kept`` marks the document
-    with that id.  Texts without words are linked with nothing.  Rows that share an id are
-    one document and stay or go together; rows without an id are linked with nothing and stay.
+    with that id.  Texts without words are linked with nothing.  Rows that share an id
+    are judged by their own texts, so one may stay and another go; rows without an id are linked with nothing and stay.
     """
     if not 50 <= percent <= 100:
         raise ValueError("percent must be from 50 to 100")

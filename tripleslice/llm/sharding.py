@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .tables import staged
+from .tables import packed, staged, unpacked
 
 CELLS = 1 << 15
 POINTS_PER_SHARD = 256
@@ -72,13 +72,13 @@ def assign_shards(docs: DataFrame, shards: int, key: Column | str = "doc_id") ->
     """The input rows with ``shard`` (from 0) and ``slot`` (gapless from 0 within the shard).
 
     Shard counts differ by at most one.  Rows with equal or null keys share a place on the
-    ring and fill neighbouring slots.  Only ``docs``' own columns are shuffled, so select
+    ring and fill neighbouring slots.  A column named ``shard`` or ``slot`` is replaced.  Only ``docs``' own columns are shuffled, so select
     narrow ones first.
     """
     spark = docs.sparkSession
-    placed = docs.withColumn("_at", F.xxhash64(key)).withColumn("_cell", F.pmod(F.col("_at"), F.lit(CELLS)))
-    placed = staged(placed, "ring-places")
-    cells = placed.groupBy(F.col("_cell").alias("cell")).agg(F.count(F.lit(1)).alias("rows"))
+    at = F.xxhash64(key)
+    placed = staged(docs.select(packed(docs), at.alias("at"), F.pmod(at, F.lit(CELLS)).alias("cell")), "ring-places")
+    cells = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("rows"))
     cells = staged(ring_cells(spark, shards).join(cells, "cell", "left").fillna(0, ["rows"]), "ring-cells")
     within = Window.partitionBy("home").orderBy("cell")
     cells = cells.withColumn("before", F.sum("rows").over(within) - F.col("rows"))
@@ -86,15 +86,13 @@ def assign_shards(docs: DataFrame, shards: int, key: Column | str = "doc_id") ->
         .join(cells.groupBy("home").agg(F.sum("rows").alias("load")), "home", "left").fillna(0, ["load"])
     pieces = staged(_placement(loads, shards), "ring-pieces")
     # Both tables have a fixed bound: one row per cell, and fewer than three per shard.
-    ranked = placed.withColumn("_rank", F.row_number().over(Window.partitionBy("_cell").orderBy("_at", *_tie_break(docs)))) \
-        .join(F.broadcast(cells.select(F.col("cell").alias("_cell"), F.col("home").alias("_home"), F.col("before").alias("_before"))), "_cell") \
-        .withColumn("_rank", F.col("_before") + F.col("_rank") - 1)
-    p = pieces.select(F.col("home").alias("_home"), "from_rank", "to_rank", F.col("shard").alias("_shard"), "slot_base")
-    found = ranked.join(F.broadcast(p), "_home").where((F.col("_rank") >= F.col("from_rank")) & (F.col("_rank") < F.col("to_rank")))
-    return found.select(*[F.col(c) for c in docs.columns], F.col("_shard").cast("int").alias("shard"),
-                        (F.col("slot_base") + F.col("_rank") - F.col("from_rank")).alias("slot"))
+    in_cell = F.row_number().over(Window.partitionBy("cell").orderBy("at", *_tie_break(docs)))
+    ranked = placed.withColumn("in_cell", in_cell).join(F.broadcast(cells.select("cell", "home", "before")), "cell") \
+        .withColumn("rank", F.col("before") + F.col("in_cell") - 1)
+    found = ranked.join(F.broadcast(pieces), "home").where((F.col("rank") >= F.col("from_rank")) & (F.col("rank") < F.col("to_rank")))
+    return found.select(*unpacked(docs, shard=F.col("shard").cast("int"), slot=F.col("slot_base") + F.col("rank") - F.col("from_rank")))
 
 
-def _tie_break(docs: DataFrame) -> list[str]:
+def _tie_break(docs: DataFrame) -> list[Column]:
     """Columns that order rows with one place on the ring, so that reruns give the same slots."""
-    return [name for name, kind in docs.dtypes if not kind.startswith(("map", "variant"))]
+    return [F.col("row").getField(name) for name, kind in docs.dtypes if not kind.startswith(("map", "variant"))]

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ..model import fresh_path
-from .tables import counted, join_narrow, staged
+from .tables import counted, join_narrow, packed, staged, unpacked
 
 #: Share of all kept tokens that may be in other groups than the targets ask, for each attribute.
 TOLERANCE = 0.001
@@ -103,13 +103,15 @@ def mix_sources(docs: DataFrame, topic: Column, power: float = 0.8, seed: int =
 
     Targets are tempered shares of ``source``, ``lang`` and ``topic``; nulls are a group of
     their own.  Whether a row is sampled depends on its id, its text and the seed only, so
-    reruns agree.  Empty texts weigh nothing and have the probability of their cell.
+    reruns agree.  Columns with the names of the new ones are replaced.  Empty texts weigh nothing and have the probability of their cell.
     :func:`mix_report` tells how much stays and how far the shares are from the targets.
     """
-    attributes = ["_source", "_lang", "_topic"]
-    named = docs.withColumns({"_source": F.coalesce("source", F.lit("\0")), "_lang": F.coalesce("lang", F.lit("\0")),
-                              "_topic": F.coalesce(topic.cast("string"), F.lit("\0")), "_tokens": token_estimate(F.col(text))})
-    cells = staged(named.groupBy(*attributes).agg(F.sum("_tokens").alias("tokens")), "mix-cells")
+    attributes = ["source", "lang", "topic"]
+    groups_of = dict(zip(attributes, (F.col("source"), F.col("lang"), topic.cast("string"))))
+    draw = F.pmod(F.xxhash64(F.lit(seed), doc_id, text), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    named = docs.select(packed(docs), *[F.coalesce(c, F.lit("\0")).alias(a) for a, c in groups_of.items()],
+                        token_estimate(F.col(text)).alias("tokens"), draw.alias("draw"))
+    cells = staged(named.groupBy(*attributes).agg(F.sum("tokens").alias("tokens")), "mix-cells")
     groups = [tempered_targets(cells, a, power).select(F.lit(a).alias("attribute"), F.col(a).alias("value"), "present", "target")
               for a in attributes]
     groups = staged(reduce(DataFrame.unionByName, groups), "mix-groups")
@@ -119,11 +121,10 @@ def mix_sources(docs: DataFrame, topic: Column, power: float = 0.8, seed: int =
         aimed = aimed.join(groups.where(F.col("attribute") == a).select(F.col("value").alias(a), F.col("target").alias(f"target_{a}")), a)
     aimed, n_cells = counted(aimed, "mix-targets")
     fitted = fit_rates(aimed, attributes, kept_share(groups), n_cells <= FEW_CELLS)
-    rates, n = counted(fitted.select(*attributes, F.when(F.col("tokens") > 0, F.col("rate")).otherwise(1.0).alias("_rate")), "mix-rates")
-    draw = F.pmod(F.xxhash64(F.lit(seed), doc_id, text), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    return join_narrow(named, rates, n, attributes, "left", row_bytes=96).select(
-        *docs.columns, F.col("_topic").alias("mix_topic"), F.col("_tokens").cast("bigint").alias("mix_tokens"),
-        F.col("_rate").alias("mix_probability"), (draw < F.col("_rate")).alias("mix_sampled"))
+    rates, n = counted(fitted.select(*attributes, F.when(F.col("tokens") > 0, F.col("rate")).otherwise(1.0).alias("rate")), "mix-rates")
+    return join_narrow(named, rates, n, attributes, "left", row_bytes=96).select(*unpacked(
+        docs, mix_topic=F.col("topic"), mix_tokens=F.col("tokens").cast("bigint"), mix_probability=F.col("rate"),
+        mix_sampled=F.col("draw") < F.col("rate")))
 
 
 def mix_report(mixed: DataFrame, power: float = 0.8) -> DataFrame:
