@@ -28,9 +28,9 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates; rows that share an id stay while one of their texts has no copy."""
     found = near_duplicates.near_duplicates(docs, percent=ALIKE)
-    copies, n_copies = counted(found.where(~F.col("kept")).select("doc_id").distinct(), "copies")
+    copies, n_copies = counted(found.groupBy("doc_id").agg(F.max("kept").alias("kept")).where(~F.col("kept")).select("doc_id"), "copies")
     return join_narrow(docs, copies, n_copies, "doc_id", "left_anti").select(*docs.columns)
 
 
