@@ -9,6 +9,7 @@ from ..model import entity_set_from_table
 from ..operators import filters as flt
 from ..plans import components as C
 from ..plans import paths as Pa
+from ..plans.ranking import page_rank
 from . import table, triples
 from . import vocabulary as V
 
@@ -48,3 +49,8 @@ def resolve_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("predicate") == V.SAME_AS) & F.col("subject").startswith("<" + V.ITEM) & F.col("object").startswith("<" + V.ITEM)
     )
     return C.resolve_chains(edges, "subject", "object")
+
+
+def item_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of every item over the item-to-item facts."""
+    return page_rank(flt.extract_item_edges(triples(spark, tables_dir), V.FACT, V.ITEM), "subject", "object")
