@@ -135,6 +135,29 @@ def test_license_base_phrases_match_plain_python(spark, real, docs):
                 assert set(filter(None, r.base_labels.split(","))) <= set(r.labels.split(",")) and 0 <= r.score <= 1
 
 
+def test_license_names_versions_and_overlaps(spark):
+    # made-up notices, with the labels and the score that each must get
+    notices = {
+        "GNU Lesser General Public License v2.1": ("gpl,lgpl-2.1", 0.9),
+        "GNU Affero General Public License v3.0": ("agpl-3,gpl", 0.9),
+        "the Apache License, Version 2.0": ("apache-2.0", 0.9),
+        "Mozilla Public License v. 2.0": ("mpl-2.0", 0.9),
+        "Mozilla Public Licence": ("mpl", 0.7),
+        "GPLv3 or GPL version 2": ("gpl-2,gpl-3", 0.9),
+        "SPDX-License-Identifier: CC-BY-4.0": ("cc-by,cc-by-4.0", 1.0),
+        "MIT License, and the MIT license": ("mit", 0.7),
+        "Copyright 2020. All rights reserved.": ("copyright-notice,reserved", 0.4),
+        "a general licence to drive": ("", 0.0),
+    }
+    table = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    found = license_scan.detect_licenses(table)
+    rows = {r.doc_id: (r.labels, r.score) for r in license_scan.license_report(found).collect()}
+    assert {text: rows[i] for i, text in enumerate(notices)} == notices
+    # The name within a versioned name is suppressed; the base phrase stays, at its own place.
+    spans = [(d.start, d.end, d.label) for d in found.where("doc_id = 0").first().detections]
+    assert spans == [(0, 7, "lgpl-2.1"), (2, 5, "gpl")]
+
+
 def test_shards_are_even_and_gapless(docs, real):
     for table in (docs.select("doc_id", "text"), real):
         shards = defaultdict(list)

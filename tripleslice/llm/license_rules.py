@@ -147,8 +147,8 @@ def rules() -> list[Rule]:
     for label, name, versions in VERSIONED:
         for version in versions:
             dotted = f"{label}-{version.replace(' ', '.')}"
-            found.append(_rule(dotted, f"{name}(?: v| version)? {version}", 2))
-            found.append(_rule(dotted, f"{label} (?:v |version )?{version}", 2))
+            found.append(_rule(dotted, f"{name}(?: version)? (?:v ?)?{version}", 2))
+            found.append(_rule(dotted, f"{label} (?:version )?(?:v ?)?{version}", 2))
             found.append(_rule(dotted, f"{label}v{version}", 2))
         found.append(_rule(label, name, 3))
     return found + [_rule(*w) for w in WORDING]
