@@ -2,8 +2,7 @@
 
 All readers produce ``subject, predicate, object`` strings with a fixed schema
 (no header, no inference).  They are ordinary Spark scans, split across tasks by
-file block, so a dump of any size is read in parallel; only the CSV reader in
-``multiline`` mode has to read each file in one task.
+file block, so a dump of any size is read in parallel.
 """
 
 from __future__ import annotations
@@ -14,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.terms import BLANK_LINE_RE, COMMENT_LINE_RE, TRIPLE_LINE_RE
-from ..model import O, P, S, TRIPLES
+from ..model import O, P, S
+from .quoted_lines import csv_lines, csv_records
 
 FORMATS = ("nt", "csv", "tsv")
 _COMPRESSION = (".gz", ".bz2")
+CSV_FIELDS = f"{S} string, {P} string, {O} string"
 #: How a TSV field holds characters that would end it.  The escape character itself comes first.
 TSV_ESCAPES = {"\x1b": "\x1be", "\t": "\x1bt", "\n": "\x1bn", "\r": "\x1br"}
 
@@ -129,28 +130,17 @@ def read_csv_triples(spark: SparkSession, path: str, multiline: bool = True) ->
     """Scan a headerless comma-separated triple dump with RFC 4180 quoting.
 
     A quoted empty field is an empty string and an unquoted empty field a null.
-    Short records give nulls; extra fields are ignored.  Quoted fields may hold raw
-    line breaks, so each file is read in one task; the CSV writer keeps its files
-    small for that.  Pass ``multiline=False`` to split a single huge file that is
-    known to have no line breaks inside fields.
+    Short records give nulls; extra fields and empty lines are ignored.  Lines end with a
+    line feed, with or without a carriage return before it.  Quoted fields may hold
+    line breaks; finding them takes a scan of its own, which runs at once.  Pass
+    ``multiline=False`` to save that scan for files known to have none.
     """
     empty_marker = "\u0000\u0001empty\u0001\u0000"
-    df = (
-        spark.read.schema(TRIPLES)
-        .option("header", "false")
-        .option("sep", ",")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("nullValue", "")
-        .option("emptyValue", empty_marker)
-        .option("maxCharsPerColumn", "-1")
-        .option("multiLine", "true" if multiline else "false")
-        .option("enforceSchema", "true")
-        .csv(path)
-    )
+    options = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "nullValue": "", "emptyValue": empty_marker,
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "maxCharsPerColumn": "-1"}
+    records = csv_records(spark, path) if multiline else csv_lines(spark, path)
+    fields = F.from_csv(F.regexp_replace("record", r"\r\z", ""), CSV_FIELDS, options)
+    df = records.where(~F.col("record").isin("", "\r")).select(fields.alias("fields")).select("fields.*")
     return df.select(*[F.when(F.col(c) == empty_marker, F.lit("")).otherwise(F.col(c)).alias(c) for c in (S, P, O)])
 
 
