@@ -80,8 +80,9 @@ def test_label_table_decodes_escapes(spark):
     df = triples_df(spark, [
         ("<kb:Q1>", "<rdfs:label>", '"a\\"b\\\\n\\tc\\u00e9\\U0001F600"@en-GB'),
         ("<kb:Q1>", "<rdfs:label>", '"plain"'),
+        ("<kb:Q3>", "<rdfs:label>", '"\\uD83D\\uDE00\\u00e9"@en'),
         ("<kb:Q2>", "<rdfs:label>", '"x"@EN'),
         ("<kb:Q2>", "<rdfs:label>", '"x"@EN'),
     ])
     got = sorted(tuple(r) for r in label_table(df, "kb:Q", "<rdfs:label>").collect())
-    assert got == [("<kb:Q1>", "en-GB", 'a"b\\n\tcé\U0001F600'), ("<kb:Q2>", "EN", "x")]
+    assert got == [("<kb:Q1>", "en-GB", 'a"b\\n\tcé\U0001F600'), ("<kb:Q2>", "EN", "x"), ("<kb:Q3>", "en", "\U0001F600é")]

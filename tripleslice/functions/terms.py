@@ -45,6 +45,9 @@ IRI_TERM_RE = "(?s)^" + IRI_RE + r"\z"
 SUBJECT_TERM_RE = "(?s)^(?:" + IRI_RE + "|" + BLANK_RE + r")\z"
 OBJECT_TERM_RE = "(?s)^(?:" + IRI_RE + "|" + BLANK_OBJECT_RE + "|" + LITERAL_RE + r")\z"
 
+#: Two escapes that stand for one character beyond U+FFFF.
+SURROGATE_PAIR_RE = r"\\u[Dd][89ABab][0-9A-Fa-f]{2}\\u[Dd][C-Fc-f][0-9A-Fa-f]{2}"
+
 # The W3C and schema.org predicates that name or describe a resource.
 LABEL_PREDICATES = (
     "<http://www.w3.org/2000/01/rdf-schema#label>",
@@ -96,15 +99,19 @@ def decode_escapes(c: Column | str) -> Column:
     r"""Decode N-Triples string escapes: \t \b \n \r \f \" \' \\ and \uXXXX, \UXXXXXXXX.
 
     Each escape is decoded exactly once, left to right, so ``\\n`` stays a backslash
-    followed by ``n``.  Built from higher-order array functions, so it runs in the JVM.
+    followed by ``n``.  Two escapes that make one character together (a surrogate pair) are
+    decoded as one.  Built from higher-order array functions, so it runs in the JVM.
     """
     tokens = F.regexp_extract_all(
-        col_(c), F.lit(r"(?s)\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\[tbnrf\"'\\]|\\|[^\\]++"), 0
+        col_(c), F.lit(r"(?s)" + SURROGATE_PAIR_RE + r"|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\[tbnrf\"'\\]|\\|[^\\]++"), 0
     )
 
     def decode_token(tok: Column) -> Column:
         esc = F.substring(tok, 2, 1)
-        code_point = F.decode(F.unhex(F.lpad(F.substring(tok, 3, 8), 8, "0")), "UTF-32")
+        high, low = (F.conv(F.substring(tok, at, 4), 16, 10).cast("bigint") for at in (3, 9))
+        joined = F.hex((high - 0xD800) * 0x400 + (low - 0xDC00) + 0x10000)
+        digits = F.when(tok.rlike(f"^{SURROGATE_PAIR_RE}"), joined).otherwise(F.substring(tok, 3, 8))
+        code_point = F.decode(F.unhex(F.lpad(digits, 8, "0")), "UTF-32")
         return (
             F.when(~tok.startswith("\\") | (F.length(tok) == 1), tok)
             .when(esc == "t", F.lit("\t"))
