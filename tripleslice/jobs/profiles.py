@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.terms import LABEL_PREDICATES, RDFS_LABEL
 from ..model import fresh_path
 from ..operators import profile as pr
 from ..operators import quality as q
+from ..plans.constraints import Constraint
+from ..plans.constraints import constraint_violations as violations
 from . import triples
 from . import vocabulary as V
 
@@ -212,3 +216,36 @@ c AS (SELECT s, o AS class, count(*) OVER (PARTITION BY o) AS instances FROM t W
 SELECT class, p AS property, instances, count(*) AS with_property, count(*) FILTER (n > 1) AS multi_valued, count(*) / instances AS coverage
 FROM c JOIN n USING (s) GROUP BY class, p, instances
 """
+
+
+#: What the facts of the knowledge base have to keep to.
+CONSTRAINTS = (
+    Constraint("single", V.REGISTRY_ID),
+    Constraint("unique", V.REGISTRY_ID),
+    Constraint("value_type", V.BIRTHPLACE, V.PLACE_CLASS),
+    Constraint("value_type", V.AUTHOR, V.PERSON_CLASS),
+    Constraint("requires", V.BIRTH_DATE, V.SEX),
+)
+
+
+def constraint_violations(spark: SparkSession, tables_dir: str, constraints: Sequence[Constraint] = CONSTRAINTS) -> DataFrame:
+    """Every triple that breaks a constraint of its property, with the kind of constraint."""
+    return violations(triples(spark, tables_dir), constraints, V.SUBCLASS_OF, V.INSTANCE_OF)
+
+
+CONSTRAINT_VIOLATIONS_SQL = f"""
+WITH RECURSIVE t AS (SELECT DISTINCT subject AS s, predicate AS p, object AS o FROM kg_triples
+                     WHERE subject IS NOT NULL AND predicate IS NOT NULL AND object IS NOT NULL),
+classes(root, class) AS (
+  SELECT * FROM (VALUES ('{V.PLACE_CLASS}', '{V.PLACE_CLASS}'), ('{V.PERSON_CLASS}', '{V.PERSON_CLASS}'))
+  UNION SELECT root, s FROM classes JOIN t ON o = class AND p = '{V.SUBCLASS_OF}'),
+instances AS (SELECT DISTINCT root, s AS entity FROM t JOIN classes ON o = class WHERE p = '{V.INSTANCE_OF}'),
+ids AS (SELECT *, count(*) OVER (PARTITION BY s) AS ids_of, count(*) OVER (PARTITION BY o) AS holders FROM t WHERE p = '{V.REGISTRY_ID}')
+SELECT 'single' AS "constraint", s AS subject, p AS predicate, o AS object FROM ids WHERE ids_of > 1
+UNION ALL SELECT 'unique', s, p, o FROM ids WHERE holders > 1
+UNION ALL SELECT 'value_type', s, p, o FROM t WHERE p = '{V.BIRTHPLACE}'
+  AND o NOT IN (SELECT entity FROM instances WHERE root = '{V.PLACE_CLASS}')
+UNION ALL SELECT 'value_type', s, p, o FROM t WHERE p = '{V.AUTHOR}'
+  AND o NOT IN (SELECT entity FROM instances WHERE root = '{V.PERSON_CLASS}')
+UNION ALL SELECT 'requires', s, p, o FROM t WHERE p = '{V.BIRTH_DATE}' AND s NOT IN (SELECT s FROM t WHERE p = '{V.SEX}')
+"""

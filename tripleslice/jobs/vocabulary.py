@@ -14,9 +14,12 @@ QUALIFIER = "http://kb.example.org/prop/qualifier/P"
 # Predicates.
 INSTANCE_OF = "<http://kb.example.org/prop/direct/P1>"
 SUBCLASS_OF = "<http://kb.example.org/prop/direct/P2>"
+SEX = "<http://kb.example.org/prop/direct/P3>"
+BIRTH_DATE = "<http://kb.example.org/prop/direct/P4>"
 BIRTHPLACE = "<http://kb.example.org/prop/direct/P5>"
 COUNTRY = "<http://kb.example.org/prop/direct/P6>"
 AUTHOR = "<http://kb.example.org/prop/direct/P11>"
+REGISTRY_ID = "<http://kb.example.org/prop/direct/P16>"
 IMAGE = "<http://kb.example.org/prop/direct/P18>"
 ALIAS = "<http://www.w3.org/2004/02/skos/core#altLabel>"
 DESCRIPTION = "<http://schema.org/description>"
