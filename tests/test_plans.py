@@ -1,5 +1,7 @@
 """Plan shape: filters push into the scan and never shuffle; no operator evaluates Python per row."""
 
+from pyspark.sql import functions as F
+
 from tripleslice.jobs import hierarchy, profiles, subsets
 
 
@@ -31,3 +33,14 @@ def test_small_frontier_prunes_edge_buckets(spark):
     step = fr.expand(frontier, prepared, [], broadcast_frontier=True)
     assert "dynamicpruning" in plan(step).lower()
     assert [r["node"] for r in step.collect()] == ["n4"]
+
+
+def test_tasks_write_edges_of_bounded_size(spark, monkeypatch):
+    from tripleslice.plans import frontier as fr
+
+    monkeypatch.setattr(fr, "BUCKET_BYTES", 2000)
+    rows = [("hub", f"n{i}") for i in range(400)] * 2 + [(f"n{i}", f"n{i + 1}") for i in range(400)]
+    prepared = fr.prepare_edges(spark.createDataFrame(rows, "s string, o string"), "s", "o", bucketed=True)
+    assert sorted((r.src, r.dst) for r in prepared.collect()) == sorted(set(rows))
+    written = [r["count"] for r in prepared.groupBy(F.input_file_name()).count().collect()]
+    assert prepared.select("b").distinct().count() > 5 and max(written) < 200

@@ -30,7 +30,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ..model import broadcast_limit, fresh_path, work_root
+from ..model import broadcast_limit, fresh_path, measured_size, work_root
+from ..operators.skew import hot_keys
 
 COMPACT_EVERY = 8
 
@@ -59,40 +60,35 @@ _BUCKETS_ATTR = "_tripleslice_src_buckets"
 
 def bucket_of(column: str, buckets: int):
     """Hash bucket of a node, shared by the edge table's folders and the frontier."""
-    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
+    return F.pmod(F.hash(column), F.lit(buckets))
 
 
+#: Measured bytes of one bucket, and of what one task holds while an edge table is written.
 BUCKET_BYTES = 64 << 20
 
 
-def bucket_count(df: DataFrame) -> int:
-    """Buckets for an edge table: about 64 MB each by the optimizer's size estimate, at most the shuffle partitions."""
-    spark = df.sparkSession
-    cap = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    try:
-        estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return cap
-    return max(1, min(cap, estimate // BUCKET_BYTES + 1))
-
-
 def prepare_edges(edges: DataFrame, src: str = "src", dst: str = "dst", extra: Sequence[str] = (),
                   bucketed: bool = False) -> DataFrame:
     """Distinct non-null edges ``(src, dst, *extra)``, written once and re-read by every round.
 
     With ``bucketed`` the table is written in one folder per hash bucket of
-    ``src`` (about 64 MB per bucket, at most as many as shuffle partitions).  A round whose frontier is
+    ``src``, about 64 MB of measured terms per bucket.  A round whose frontier is
     broadcast then reads only the buckets its nodes fall in: Spark's dynamic
     partition pruning turns the frontier's bucket values into a partition filter
-    on the edge scan.  Use it for edge tables too large to broadcast.
+    on the edge scan.  Use it for edge tables too large to broadcast.  One task
+    writes one bucket, except that the edges of hubs are spread over all tasks.
     """
     cols = [F.col(src).alias("src"), F.col(dst).alias("dst"), *[F.col(c) for c in extra]]
     out = edges.select(*cols).where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     if not bucketed:
         table, _, _ = materialize(out.distinct(), "edges")
         return table
-    buckets = bucket_count(out)
-    out = out.withColumn("b", bucket_of("src", buckets)).repartition(buckets, "b").distinct()
+    buckets = measured_size(out)[1] // BUCKET_BYTES + 1
+    hubs = hot_keys(out, "src") if buckets > 1 else []
+    # Equal edges share a task, so removing repeated ones needs no further exchange.
+    task = F.when(F.col("src").isin(hubs), F.hash("src", "dst")).otherwise(F.hash("src")) if hubs else F.hash("src")
+    out = out.withColumn("b", bucket_of("src", buckets)).withColumn("task", F.pmod(task, F.lit(buckets)))
+    out = out.repartitionById(buckets, "task").distinct().drop("task")
     table, _, _ = materialize(out, "edges", partition_by="b")
     setattr(table, _BUCKETS_ATTR, buckets)
     return table
@@ -117,7 +113,7 @@ def materialize(df: DataFrame, name: str = "level", partition_by: str | None = N
         size = size + F.coalesce(F.length(F.col(c).cast("string")), F.lit(0)) + F.lit(8)
     obs = Observation()
     writer = df.observe(obs, F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(size), F.lit(0)).alias("b")) \
-        .write.mode("errorifexists")
+        .write.mode("errorifexists").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
