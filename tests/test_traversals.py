@@ -6,6 +6,7 @@ from helpers import triples_df
 import brute
 from tripleslice.jobs import graph as G
 from tripleslice.plans import components as C
+from tripleslice.plans import frontier as fr
 from tripleslice.plans import hierarchy as H
 from tripleslice.plans import paths as Pa
 
@@ -143,3 +144,28 @@ def test_resumable_closure_survives_stops(spark, tmp_out):
     assert resumable_subclasses(df, "sub", "F", state, stop_after=1).count() == 0
     assert ents(resumable_subclasses(df, "sub", "F", state)) == ["G", "H", "I"]
     assert ents(resumable_subclasses(df, "sub", "F", state)) == ["G", "H", "I"]
+
+
+CHAIN = [(f"<x:{i}>", "<x:p>", f"<x:{i + 1}>") for i in range(5)] + [("<x:0>", "<x:p>", f"<x:leaf{i}>") for i in range(300)]
+
+
+def _edge_buckets(monkeypatch):
+    """Make edge buckets small; the list returned gets the number of buckets of every edge table written after."""
+    found, write = [], fr.materialize
+
+    def counted(df, name="level", partition_by=None):
+        table = write(df, name, partition_by)
+        if partition_by:
+            found.append(table[0].select(partition_by).distinct().count())
+        return table
+
+    monkeypatch.setattr(fr, "BUCKET_BYTES", 2000)
+    monkeypatch.setattr(fr, "materialize", counted)
+    return found
+
+
+def test_pairwise_distances_over_many_buckets(spark, monkeypatch):
+    buckets = _edge_buckets(monkeypatch)
+    found = Pa.pairwise_distances(triples_df(spark, CHAIN), ["<x:0>", "<x:3>", "<x:leaf7>"])
+    assert {tuple(r) for r in found.collect()} == {("<x:0>", "<x:3>", 3), ("<x:0>", "<x:leaf7>", 1)}
+    assert min(buckets) > 1
