@@ -169,3 +169,10 @@ def test_pairwise_distances_over_many_buckets(spark, monkeypatch):
     found = Pa.pairwise_distances(triples_df(spark, CHAIN), ["<x:0>", "<x:3>", "<x:leaf7>"])
     assert {tuple(r) for r in found.collect()} == {("<x:0>", "<x:3>", 3), ("<x:0>", "<x:leaf7>", 1)}
     assert min(buckets) > 1
+
+
+def test_reachable_nodes_over_many_buckets(spark, monkeypatch):
+    buckets = _edge_buckets(monkeypatch)
+    found = Pa.reachable(triples_df(spark, CHAIN), ["<x:1>", "<x:4>"])
+    assert {tuple(r) for r in found.collect()} == {("<x:1>", 0), ("<x:2>", 1), ("<x:3>", 2), ("<x:4>", 0), ("<x:5>", 1)}
+    assert min(buckets) > 1
