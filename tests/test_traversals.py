@@ -176,3 +176,10 @@ def test_reachable_nodes_over_many_buckets(spark, monkeypatch):
     found = Pa.reachable(triples_df(spark, CHAIN), ["<x:1>", "<x:4>"])
     assert {tuple(r) for r in found.collect()} == {("<x:1>", 0), ("<x:2>", 1), ("<x:3>", 2), ("<x:4>", 0), ("<x:5>", 1)}
     assert min(buckets) > 1
+
+
+def test_path_lengths_over_many_buckets(spark, monkeypatch):
+    buckets = _edge_buckets(monkeypatch)
+    requests = spark.createDataFrame([(1, "<x:0>", "<x:5>"), (2, "<x:5>", "<x:0>")], "request_id long, source string, target string")
+    assert [tuple(r) for r in Pa.shortest_path_lengths(triples_df(spark, CHAIN), requests).collect()] == [(1, 5)]
+    assert len(buckets) == 2 and min(buckets) > 1  # one table for each direction
