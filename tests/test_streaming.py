@@ -3,6 +3,7 @@
 import os
 
 
+from tripleslice.jobs import streams
 from tripleslice.operators.changes import apply_changes
 from tripleslice.streaming import jobs as sj
 
@@ -97,3 +98,12 @@ def test_hourly_counts_count_late_rows_once(spark, tmp_out):
     got = {(r["window_start"], r["op"]): r["changes"] for r in sj.hourly_counts(spark, sink).collect()}
     assert got == {(dt(2026, 3, 5, 10), "add"): 2, (dt(2026, 3, 5, 10), "delete"): 1,
                    (dt(2026, 3, 6, 1), "add"): 1, (dt(2026, 3, 1, 10), "add"): 1, (dt(2026, 1, 2, 8), "add"): 1}
+
+
+def test_small_files_share_a_batch(spark, tmp_out):
+    lines = [(i, f"<x:s{i}> {LABEL} \"n{i}\"@en .") for i in range(6)]
+    for i in range(0, 6, 2):
+        spark.createDataFrame(lines[i:i + 2], "line_id long, line string").coalesce(1).write.mode("append").parquet(f"{tmp_out}/nt_lines.parquet")
+    found = streams.streaming_ntriples_filter(spark, tmp_out)
+    assert sorted(r.line_id for r in found.collect()) == list(range(6))
+    assert len({name.split("/batch=")[1].split("/")[0] for name in found.inputFiles()}) == 1

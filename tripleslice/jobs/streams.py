@@ -16,17 +16,21 @@ from . import table, triples
 from .changes import APPLY_TRIPLE_CHANGES_SQL
 
 
+#: Compressed bytes of the files that one micro-batch takes, one file at least.
+BATCH_BYTES = 256 << 20
+
+
 def _root(spark: SparkSession, tables_dir: str, job: str, name: str) -> str:
     source = f"{tables_dir.rstrip('/')}/{name}.parquet"
     return state_folder(spark, job, source, file_versions(spark, source) if is_single_file(spark, source) else None)
 
 
-def _stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def _stream(spark: SparkSession, tables_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     schema = table(spark, tables_dir, name).schema
     # A file stream lists a folder; a one-character glob class selects exactly this table's file(s)
     # whether the table is a single Parquet file or a folder of part files.
     pattern = f"{tables_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
 def streaming_ntriples_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
