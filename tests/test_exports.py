@@ -72,3 +72,10 @@ def test_patterns_start_small_and_stay_connected():
     assert join_order([a, b, c], [1, 9, 5]) == [a, b, c] and join_order([a, b, c], [9, 8, 1]) == [c, b, a]
     with pytest.raises(ValueError, match="no variable connects"):
         join_order([a, c], [1, 1])
+
+
+def test_popular_objects_get_their_ids(spark, tmp_out):
+    rows = [(f"s{i}", "p", "hub") for i in range(300)] + [(f"s{i}", "p", f"o{i}") for i in range(300)] + [("s", "p", None)]
+    found = write_numeric_dump(triples_df(spark, rows).repartition(3), tmp_out + "/new")
+    assert bag(found.select("subject", "predicate", "object")) == decoded(spark, tmp_out + "/new") == sorted(rows, key=repr)
+    assert all(name.endswith(".gz") for name in spark.read.text(f"{tmp_out}/new/triples.tsv").inputFiles())

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..model import O, P, S, small_enough_to_broadcast
 from ..plans.frontier import materialize
 from ..sources.writers import write_tsv_triples
+from .skew import hot_keys
 
 IDS = [f"{c}_id" for c in (S, P, O)]
 #: ``monotonically_increasing_id`` puts the number of the task above this many bits.
@@ -35,14 +36,17 @@ def term_dictionary(df: DataFrame) -> DataFrame:
 def encode_terms(df: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The rows of ``df`` with the ids of their three terms; a null term has a null id.
 
-    Predicates are few, so their ids travel to the rows if they measure small.  Popular subjects and
-    objects are left to adaptive execution, which splits their rows over several tasks.
+    Predicates are few, so their ids travel to the rows if they measure small.  So do the ids of the
+    most popular objects: in most dumps a large part of the rows then skips the shuffle by object.
+    Popular subjects are left to adaptive execution, which splits their rows over several tasks.
     """
-    for c, name in zip((P, S, O), (IDS[1], IDS[0], IDS[2])):
-        ids = dictionary.where(f"as_{c}").select(F.col("term").alias(c), F.col("id").alias(name))
-        if c == P and small_enough_to_broadcast(df.sparkSession, ids):
-            ids = F.broadcast(ids)
-        df = df.join(ids, c, "left")
+    ids = {c: dictionary.where(f"as_{c}").select(F.col("term").alias(c), F.col("id").alias(name)) for c, name in zip((S, P, O), IDS)}
+    popular = F.col(O).isin(hot_keys(df, O))
+    near, far = F.coalesce(popular, F.lit(True)), ~F.coalesce(popular, F.lit(True))
+    df = df.where(near).join(F.broadcast(ids[O].where(popular)), O, "left") \
+        .unionByName(df.where(far).join(ids[O], O, "left"))
+    df = df.join(ids[S], S, "left")
+    df = df.join(F.broadcast(ids[P]) if small_enough_to_broadcast(df.sparkSession, ids[P]) else ids[P], P, "left")
     return df.select(S, P, O, *IDS)
 
 
@@ -52,7 +56,7 @@ def write_numeric_dump(df: DataFrame, path: str) -> DataFrame:
     Both folders must be new.  Returns the rows of ``df`` with their ids.
     """
     spark, place = df.sparkSession, f"{path.rstrip('/')}/dictionary.parquet"
-    term_dictionary(df).write.parquet(place)
+    term_dictionary(df).write.parquet(place, compression="zstd")
     encoded, _, _ = materialize(encode_terms(df, spark.read.parquet(place)), "encoded-rows")
-    write_tsv_triples(encoded, f"{path.rstrip('/')}/triples.tsv", columns=IDS)
+    write_tsv_triples(encoded, f"{path.rstrip('/')}/triples.tsv", compression="gzip", columns=IDS)
     return encoded
