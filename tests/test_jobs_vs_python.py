@@ -102,3 +102,21 @@ def test_parse_program_text(spark, folder):
         expected |= {(pid, k, v) for k, v in pairs.items()}
     got = {tuple(r) for r in dumps.parse_program_text(spark, folder).collect()}
     assert got == expected
+
+
+def test_large_change_feeds_are_compared_without_sorting_the_dump(spark):
+    from tripleslice.operators.changes import snapshot_diff
+
+    terms = "subject string, predicate string, object string"
+    base = spark.createDataFrame([("a", "p", "1"), ("a", "p", "1"), ("b", "p", "2"), ("c", "p", None)], terms)
+    feed = spark.sql("""SELECT * FROM VALUES (1L, 'delete', 'a', 'p', '1'), (2L, 'add', 'b', 'p', '2'), (3L, 'add', 'd', 'p', '4'),
+                        (4L, 'delete', 'e', 'p', '5') AS t(change_id, op, subject, predicate, object)""") \
+        .selectExpr("change_id", "timestamp_seconds(change_id) AS changed_at", "op", "subject", "predicate", "object")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = snapshot_diff(base, feed)
+        assert "ShuffledHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(r) for r in found.collect()} == {("a", "p", "1", "removed"), ("d", "p", "4", "added")}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -65,17 +65,17 @@ def snapshot_diff(base: DataFrame, changes: DataFrame) -> DataFrame:
     absent, a delete removes when it was present.  The dump is never
     deduplicated or shuffled as a whole: when the winning changes measure under
     the broadcast threshold, one scan of the dump semi-joins them as a broadcast
-    to find which changed triples it holds; otherwise a shuffle semi-join does.
+    to find which changed triples it holds; otherwise a shuffle join does, in
+    which every task holds its changes in a hash table and never sorts the dump.
     """
     spark = base.sparkSession
     wins = winning_changes(changes).select(*KEY, "op")
     wins, _, size = materialize(wins, "winning-changes")
     keys = wins.select(*KEY)
     full = base.where(F.col(S).isNotNull() & F.col(P).isNotNull() & F.col(O).isNotNull()).select(*KEY)
-    held = full.join(F.broadcast(keys) if size <= broadcast_limit(spark) else keys, KEY, "left_semi").distinct()
-    added = wins.where(F.col("op") == "add").select(*KEY).join(held, KEY, "left_anti")
-    removed = wins.where(F.col("op") == "delete").select(*KEY).join(held, KEY, "left_semi")
-    return added.withColumn("change", F.lit("added")).unionByName(removed.withColumn("change", F.lit("removed")))
+    held = full.join(keys.hint("broadcast" if size <= broadcast_limit(spark) else "shuffle_hash"), KEY, "left_semi").distinct()
+    change = F.when((F.col("op") == "add") & F.col("held").isNull(), "added").when((F.col("op") == "delete") & F.col("held"), "removed")
+    return wins.join(held.withColumn("held", F.lit(True)), KEY, "left").select(*KEY, change.alias("change")).where(F.col("change").isNotNull())
 
 
 def version_history(base: DataFrame, changes: DataFrame, version: str = "snapshot_date") -> DataFrame:
