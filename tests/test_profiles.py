@@ -86,3 +86,14 @@ def test_label_table_decodes_escapes(spark):
     ])
     got = sorted(tuple(r) for r in label_table(df, "kb:Q", "<rdfs:label>").collect())
     assert got == [("<kb:Q1>", "en-GB", 'a"b\\n\tcé\U0001F600'), ("<kb:Q2>", "EN", "x"), ("<kb:Q3>", "en", "\U0001F600é")]
+
+
+def test_triples_dealt_over_tasks_are_grouped_exactly(spark, monkeypatch):
+    from tripleslice.operators import profile
+
+    monkeypatch.setattr(profile, "GROUP_BYTES", 2000)
+    rows = [(f"s{i}", "p", "o") for i in range(300)] + [("s1", "p", "o")] + [("hub", "p", None)] * 200
+    df = spark.createDataFrame(rows, "subject string, predicate string, object string")
+    assert sorted(map(tuple, profile.distinct_triples(df).collect()), key=repr) == sorted(set(rows), key=repr)
+    for found in (profile.distinct_triples(df),):
+        assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()

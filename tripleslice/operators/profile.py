@@ -8,17 +8,37 @@ counts use Spark's two-level plan (deduplicate ``(group, value)`` first).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.terms import LABEL_PREDICATES, ascii_lower, datatype_iri, iri_host, lang_tag, term_kind
-from ..model import O, P, S, iri_prefix
+from ..model import O, P, S, iri_prefix, measured_size
 from .filters import extract_externals
+from .skew import hot_keys
+
+#: Measured bytes of the triples that one task groups.
+GROUP_BYTES = 64 << 20
+
+
+def _by_triple(df: DataFrame, group: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``group`` applied to rows dealt out by triple, about 64 MB to a task.
+
+    Nearly every triple is its own group, so summing them up before the shuffle would only make each
+    task hold all that it reads.  The few triples that may be repeated very often are summed up first.
+    """
+    tasks = measured_size(df, [S, P, O])[1] // GROUP_BYTES + 1
+    if tasks == 1:
+        return group(df)
+    triple = F.xxhash64(S, P, O)
+    common = triple.isin(hot_keys(df.select(triple.alias("triple")), "triple"))
+    return group(df.where(~common).repartition(tasks, S, P, O)).unionByName(group(df.where(common)))
 
 
 def distinct_triples(df: DataFrame) -> DataFrame:
     """Each distinct triple once; rows with nulls in the same positions are equal."""
-    return df.select(S, P, O).distinct()
+    return _by_triple(df.select(S, P, O), DataFrame.distinct)
 
 
 def duplicate_triples(df: DataFrame) -> DataFrame:
