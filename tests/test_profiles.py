@@ -95,5 +95,6 @@ def test_triples_dealt_over_tasks_are_grouped_exactly(spark, monkeypatch):
     rows = [(f"s{i}", "p", "o") for i in range(300)] + [("s1", "p", "o")] + [("hub", "p", None)] * 200
     df = spark.createDataFrame(rows, "subject string, predicate string, object string")
     assert sorted(map(tuple, profile.distinct_triples(df).collect()), key=repr) == sorted(set(rows), key=repr)
-    for found in (profile.distinct_triples(df),):
+    assert {tuple(r) for r in profile.duplicate_triples(df).collect()} == {("s1", "p", "o", 2), ("hub", "p", None, 200)}
+    for found in (profile.distinct_triples(df), profile.duplicate_triples(df)):
         assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()

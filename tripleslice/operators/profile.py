@@ -43,7 +43,7 @@ def distinct_triples(df: DataFrame) -> DataFrame:
 
 def duplicate_triples(df: DataFrame) -> DataFrame:
     """Triples that occur two or more times, with their number of copies."""
-    return df.groupBy(S, P, O).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    return _by_triple(df, lambda rows: rows.groupBy(S, P, O).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2))
 
 
 def predicate_counts(df: DataFrame) -> DataFrame:
