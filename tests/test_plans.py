@@ -44,3 +44,15 @@ def test_tasks_write_edges_of_bounded_size(spark, monkeypatch):
     assert sorted((r.src, r.dst) for r in prepared.collect()) == sorted(set(rows))
     written = [r["count"] for r in prepared.groupBy(F.input_file_name()).count().collect()]
     assert prepared.select("b").distinct().count() > 5 and max(written) < 200
+
+
+def test_edges_of_middling_hubs_are_spread(spark, monkeypatch):
+    from tripleslice.plans import frontier as fr
+
+    # A bucket holds 80 edges or so: the hub has less than a hundredth of all edges, but two buckets of them.
+    rows = [("hub" if i % 112 == 60 and i % 5000 < 4500 else f"n{i:05d}", f"m{i:05d}") for i in range(20000)]
+    monkeypatch.setattr(fr, "BUCKET_BYTES", 2000)
+    prepared = fr.prepare_edges(spark.createDataFrame(rows, "s string, o string"), "s", "o", bucketed=True)
+    assert sorted((r.src, r.dst) for r in prepared.collect()) == sorted(rows)
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    assert max(r["count"] for r in prepared.groupBy(task).count().collect()) < 180

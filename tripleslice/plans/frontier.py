@@ -76,19 +76,27 @@ def prepare_edges(edges: DataFrame, src: str = "src", dst: str = "dst", extra: S
     broadcast then reads only the buckets its nodes fall in: Spark's dynamic
     partition pruning turns the frontier's bucket values into a partition filter
     on the edge scan.  Use it for edge tables too large to broadcast.  One task
-    writes one bucket, except that the edges of hubs are spread over all tasks.
+    writes one bucket, except that nodes with more edges than half a bucket holds
+    are spread over several tasks, an eighth of a bucket to each.
     """
     cols = [F.col(src).alias("src"), F.col(dst).alias("dst"), *[F.col(c) for c in extra]]
     out = edges.select(*cols).where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     if not bucketed:
         table, _, _ = materialize(out.distinct(), "edges")
         return table
-    buckets = measured_size(out)[1] // BUCKET_BYTES + 1
-    hubs = hot_keys(out, "src") if buckets > 1 else []
+    rows, size = measured_size(out)
+    buckets = size // BUCKET_BYTES + 1
+    out = out.withColumn("b", bucket_of("src", buckets))
+    task = F.col("b")
+    # The sketch takes no share below 1 in 10,000.
+    hubs = hot_keys(out, "src", max(0.5 / buckets, 1e-4)) if buckets > 1 else []
+    if hubs:
+        tasks = F.least(F.ceil(F.count(F.lit(1)) * (8 * buckets / rows)), F.lit(buckets)).cast("int")
+        wide = out.where(F.col("src").isin(hubs)).groupBy("src").agg(tasks.alias("tasks"))
+        out = out.join(F.broadcast(wide), "src", "left")
+        task = F.pmod(task + F.pmod(F.hash("dst"), F.coalesce("tasks", F.lit(1))), F.lit(buckets))
     # Equal edges share a task, so removing repeated ones needs no further exchange.
-    task = F.when(F.col("src").isin(hubs), F.hash("src", "dst")).otherwise(F.hash("src")) if hubs else F.hash("src")
-    out = out.withColumn("b", bucket_of("src", buckets)).withColumn("task", F.pmod(task, F.lit(buckets)))
-    out = out.repartitionById(buckets, "task").distinct().drop("task")
+    out = out.select("src", "dst", *extra, "b", task.alias("task")).repartitionById(buckets, "task").distinct().drop("task")
     table, _, _ = materialize(out, "edges", partition_by="b")
     setattr(table, _BUCKETS_ATTR, buckets)
     return table
