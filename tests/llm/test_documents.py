@@ -4,9 +4,11 @@ import json
 import os
 import re
 import time
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -257,3 +259,20 @@ def test_a_text_without_copies_stays_beside_one_with_copies(spark):
     docs = spark.createDataFrame([(3, PROSE), (20, PROSE), (20, "a text of its own, made up for the test"), (21, PROSE)], "doc_id long, text string")
     kept = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
     assert sorted(r.doc_id for r in kept) == [3, 20, 20]
+
+
+def test_large_batches_need_little_working_memory():
+    # Made-up texts, 8 MB in one batch.
+    texts = pa.array(["\n".join(f"made-up line {i} {k}, long enough to be compared with others" for k in range(60)) for i in range(2200)])
+    ids = pa.array(range(len(texts)))
+    batch = pa.RecordBatch.from_arrays([ids, texts], ["doc_id", "text"])
+    keyed = pa.RecordBatch.from_arrays([ids, ids, texts], ["doc_id", "text_key", "text"])
+    bands = near_duplicates.band_rows(near_duplicates.PERCENT)
+    for work in (quality._features(iter([batch])), near_duplicates._signatures(bands, iter([batch])), line_dedup._line_keys(iter([keyed]))):
+        tracemalloc.start()
+        try:
+            for _ in work:
+                pass
+            assert tracemalloc.get_traced_memory()[1] < 16 << 20
+        finally:
+            tracemalloc.stop()

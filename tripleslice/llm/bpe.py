@@ -30,8 +30,8 @@ from . import hashing as H
 LETTER, NUMBER, BLANK, OTHER = range(4)
 _DECODED = "doc_id bigint, ids binary, text string"
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-#: Texts that share one word table: about this many bytes.
-BLOCK_BYTES = 1 << 20
+#: Texts that share one word table: about this many bytes.  The arrays of a block take tens of times as much memory.
+BLOCK_BYTES = 1 << 18
 #: Words whose ids a worker remembers from one block to the next.
 CACHED_WORDS = 1 << 16
 

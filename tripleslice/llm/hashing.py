@@ -13,7 +13,9 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
-PIECE_BYTES = 1 << 20
+#: Bytes of text worked on at once.  Array operations need tens of bytes for each byte of text, and a
+#: worker keeps the memory of its largest piece, so larger pieces cost every later job memory.
+PIECE_BYTES = 1 << 17
 
 _RNG = np.random.default_rng(20_240_607)
 _BYTE = _RNG.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)

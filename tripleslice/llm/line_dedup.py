@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from . import hashing as H
 from .tables import counted, join_narrow, packed, staged, unpacked
 
 MIN_CHARS = 40
@@ -39,17 +40,19 @@ def line_key(line: bytes) -> tuple[int, int] | None:
 
 def _line_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for doc, text_key, text in zip(*(batch.column(i) for i in range(3))):
-            places: dict[tuple[int, int], list[int]] = {}
-            for i, line in enumerate(text.as_buffer().to_pybytes().lower().split(b"\n")):
-                if key := line_key(line):
-                    places.setdefault(key, []).append(i)
-            rows += [(doc.as_py(), text_key.as_py(), *key, at) for key, at in places.items()]
-        columns = list(zip(*rows)) or [[]] * 5
-        types = [pa.int64()] * 4 + [pa.list_(pa.int32())]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                         ["doc_id", "text_key", *KEY, "places"])
+        _, ends = H.text_bytes(batch.column(2))
+        for first, last in H.pieces(ends):
+            rows = []
+            for doc, text_key, text in zip(*(batch.column(i).slice(first, last - first) for i in range(3))):
+                places: dict[tuple[int, int], list[int]] = {}
+                for i, line in enumerate(text.as_buffer().to_pybytes().lower().split(b"\n")):
+                    if key := line_key(line):
+                        places.setdefault(key, []).append(i)
+                rows += [(doc.as_py(), text_key.as_py(), *key, at) for key, at in places.items()]
+            columns = list(zip(*rows)) or [[]] * 5
+            types = [pa.int64()] * 4 + [pa.list_(pa.int32())]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
+                                             ["doc_id", "text_key", *KEY, "places"])
 
 
 def _merged(runs: list[DataFrame]) -> DataFrame:
