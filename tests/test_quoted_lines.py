@@ -1,11 +1,14 @@
 """Comma-separated files with line breaks in quoted fields: several tasks read one file, with the rows of Python's reader."""
 
 import csv
+import itertools
 import random
 
 import pytest
 from helpers import bag
+from pyspark.sql import functions as F
 
+from tripleslice.sources import quoted_lines
 from tripleslice.sources import readers as rd
 
 PART = "spark.sql.files.maxPartitionBytes"
@@ -61,3 +64,12 @@ def test_files_without_breaks_and_empty_files(spark, tmp_path):
     assert rd.read_csv_triples(spark, str(tmp_path / "d.csv")).count() == 3
     (tmp_path / "e.csv").write_text("")
     assert rd.read_csv_triples(spark, str(tmp_path / "e.csv")).count() == 0
+
+
+def test_the_ends_of_lines_tell_what_the_expressions_tell(spark):
+    lines = ["".join(line) for n in range(8) for line in itertools.product('",x\r', repeat=n)]
+    line = F.col("line")
+    opens, stays = quoted_lines.line_turns(line)
+    found = spark.createDataFrame([(each,) for each in lines], "line string") \
+        .where((opens != line.rlike(quoted_lines.OPENS_RE)) | (stays != line.rlike(quoted_lines.STAYS_RE)))
+    assert found.count() == 0

Match regular expressions only on unusual CSV lines

Symptom: read_csv_dump spends more CPU on looking for line breaks inside quotes than on parsing the rows.
Evidence: over 5.2 million rows that scan took 24 s of JVM CPU and the parsing scan 22 s; two regular expressions ran on every line, and a third one removed carriage returns.
Fix: comparing the ends of a line settles most lines; only the others are matched against the expressions, and only lines that end with a carriage return are rewritten. The scan itself stays, because whether a part of a file begins inside quotes depends on all the text before it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 825 -> 500 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 16.33 -> 16.33 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4151 -> 2438 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 98.59 -> 98.59 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 884 -> 492 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 16.82 -> 16.82 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _QUOTED = r'"(?:[^"]++|"")*+'
@@ -24,16 +24,32 @@ OPENS_RE = r"(?s)^" + _FIELDS + _QUOTED + r"\z"
 #: A line that begins inside quotes and ends inside them.
 STAYS_RE = r'(?s)^(?:[^"]++|"")*+(?:"[^,]*+,' + _FIELDS + _QUOTED + r")?\z"
 
+#: After other text of a field, an odd number of quotes at the end of a line leaves no quote open.
+_CLOSING = ('"', '"""', '"\r', '"""\r')
+
 _MIN_PARTS = "spark.sql.files.minPartitionNum"
 _ENDS = pa.schema([("file", pa.string()), ("part", pa.int64()), ("outside", pa.bool_()), ("inside", pa.bool_()), ("breaks", pa.bool_())])
 _RECORDS = pa.schema([("record", pa.string()), ("file", pa.string()), ("part", pa.int64()), ("begins", pa.bool_())])
 
 
+def line_turns(line: Column) -> tuple[Column, Column]:
+    """Whether a line matches ``OPENS_RE``, and whether it matches ``STAYS_RE``.
+
+    Comparing the ends of a line settles most lines and costs far less than the expressions do.
+    """
+    closed = F.lit(False)
+    for end in _CLOSING:
+        closed |= line.endswith(end) & ~line.endswith(f'"{end}') & ~line.endswith(f",{end}") & (line != end)
+    unquoted = ~line.contains('"')
+    return (F.when(closed | unquoted, False).otherwise(line.rlike(OPENS_RE)),
+            F.when(closed, False).otherwise(unquoted | line.rlike(STAYS_RE)))
+
+
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    line = F.col("value")
+    opens, stays = line_turns(F.col("value"))
     return spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"),
-        line.rlike(OPENS_RE).alias("opens"), line.rlike(STAYS_RE).alias("stays"), "value")
+        opens.alias("opens"), stays.alias("stays"), "value")
 
 
 def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple[str, int], pa.RecordBatch]]:

@@ -139,7 +139,8 @@ def read_csv_triples(spark: SparkSession, path: str, multiline: bool = True) ->
     options = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "nullValue": "", "emptyValue": empty_marker,
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "maxCharsPerColumn": "-1"}
     records = csv_records(spark, path) if multiline else csv_lines(spark, path)
-    fields = F.from_csv(F.regexp_replace("record", r"\r\z", ""), CSV_FIELDS, options)
+    record = F.when(F.col("record").endswith("\r"), F.regexp_replace("record", r"\r\z", "")).otherwise(F.col("record"))
+    fields = F.from_csv(record, CSV_FIELDS, options)
     df = records.where(~F.col("record").isin("", "\r")).select(fields.alias("fields")).select("fields.*")
     return df.select(*[F.when(F.col(c) == empty_marker, F.lit("")).otherwise(F.col(c)).alias(c) for c in (S, P, O)])
 
