@@ -5,9 +5,10 @@ import itertools
 import random
 
 import pytest
-from helpers import bag
+from helpers import bag, triples_df
 from pyspark.sql import functions as F
 
+from tripleslice.jobs import dumps
 from tripleslice.sources import quoted_lines
 from tripleslice.sources import readers as rd
 
@@ -73,3 +74,18 @@ def test_the_ends_of_lines_tell_what_the_expressions_tell(spark):
     found = spark.createDataFrame([(each,) for each in lines], "line string") \
         .where((opens != line.rlike(quoted_lines.OPENS_RE)) | (stays != line.rlike(quoted_lines.STAYS_RE)))
     assert found.count() == 0
+
+
+@pytest.mark.parametrize("more, scans", [([], 0), ([("<x:a>", "<x:p>", '"two\nlines"')], 2)])
+def test_a_written_dump_is_searched_for_line_breaks_only_if_it_has_some(spark, tmp_path, monkeypatch, more, scans):
+    rows = [("<x:a>", "<x:p>", '"b, c"@en'), ("<x:a>", "<x:p>", '"b, c"@en'), ("<x:a>", None, " \r x"), (None, None, None), ("", "", ""), *more]
+    triples_df(spark, rows).write.parquet(f"{tmp_path}/kg_triples.parquet")
+    searched, lines = [], quoted_lines._lines
+    monkeypatch.setattr(quoted_lines, "_lines", lambda *of: searched.append(of) or lines(*of))
+    assert bag(dumps.write_csv_dump(spark, str(tmp_path))) == sorted(rows, key=repr)
+    assert len(searched) == scans
+
+
+def test_an_empty_dump_is_written_as_csv(spark, tmp_path):
+    triples_df(spark, []).write.parquet(f"{tmp_path}/kg_triples.parquet")
+    assert dumps.write_csv_dump(spark, str(tmp_path)).count() == 0

Read a written CSV dump without a scan for line breaks

Symptom: write_csv_dump reads its files twice, once to look for line breaks inside quotes and once for the rows.
Evidence: 15.6 million rows were read to write and read back 5.2 million; the scan for line breaks took 23 s of JVM CPU and found none.
Fix: the write notes whether any term holds a line break, and the reader looks for them only if one does.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 801 -> 383 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 15.80 -> 8.24 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4010 -> 1740 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 95.36 -> 49.75 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 734 -> 408 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 16.26 -> 8.46 GB, longest task 11 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -134,13 +134,16 @@ def csv_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("record"))
 
 
-def csv_records(spark: SparkSession, path: str) -> DataFrame:
+def csv_records(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """``(record,)`` per record of comma-separated files, whose quoted fields may hold line breaks.
 
-    Runs the first scan at once.  What that brings to the driver is one small row for each part of a
+    ``multiline=False`` is for files known to hold none: each of their lines is a record.  Otherwise this
+    runs the first scan at once.  What that brings to the driver is one small row for each part of a
     file, of up to ``spark.sql.files.maxPartitionBytes``.  A quote that is never closed makes the
     rest of its file one record, as the format has it.
     """
+    if not multiline:
+        return csv_lines(spark, path)
     if spark.conf.get(_MIN_PARTS, None) is None:
         # All scans must cut the files alike, also when executors come or go between them.
         spark.conf.set(_MIN_PARTS, str(spark.sparkContext.defaultParallelism))

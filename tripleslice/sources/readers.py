@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.terms import BLANK_LINE_RE, COMMENT_LINE_RE, TRIPLE_LINE_RE
 from ..model import O, P, S
-from .quoted_lines import csv_lines, csv_records
+from .quoted_lines import csv_records
 
 FORMATS = ("nt", "csv", "tsv")
 _COMPRESSION = (".gz", ".bz2")
@@ -138,7 +138,7 @@ def read_csv_triples(spark: SparkSession, path: str, multiline: bool = True) ->
     empty_marker = "\u0000\u0001empty\u0001\u0000"
     options = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "nullValue": "", "emptyValue": empty_marker,
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "maxCharsPerColumn": "-1"}
-    records = csv_records(spark, path) if multiline else csv_lines(spark, path)
+    records = csv_records(spark, path, multiline)
     record = F.when(F.col("record").endswith("\r"), F.regexp_replace("record", r"\r\z", "")).otherwise(F.col("record"))
     fields = F.from_csv(record, CSV_FIELDS, options)
     df = records.where(~F.col("record").isin("", "\r")).select(fields.alias("fields")).select("fields.*")
